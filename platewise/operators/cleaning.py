@@ -9,17 +9,20 @@ uses it and costs no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions import text
 
 
-def clean_customer_orders(customer_orders: DataFrame) -> DataFrame:
+def clean_customer_orders(customer_orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Clean lines: one row per input row, 'no change' made null.
 
     Ids and order time are copied; exclusions and extras become null when
-    null, '' or exactly 'null', anything else is kept as it is.
+    null, '' or exactly 'null', anything else is kept as it is.  Columns named
+    in ``keep`` are passed through unchanged.
     """
     return customer_orders.select(
         F.col("order_id").cast("bigint"),
@@ -28,10 +31,13 @@ def clean_customer_orders(customer_orders: DataFrame) -> DataFrame:
         text.no_change_to_null(F.col("exclusions")).alias("exclusions"),
         text.no_change_to_null(F.col("extras")).alias("extras"),
         F.col("order_time").cast("timestamp_ntz"),
+        *keep,
     )
 
 
-def clean_runner_orders(runner_orders: DataFrame, corrected: bool = False) -> DataFrame:
+def clean_runner_orders(
+    runner_orders: DataFrame, corrected: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """Clean records: typed pickup, distance, duration and cancellation.
 
     The duration is read from its first two characters, as the original
@@ -47,6 +53,7 @@ def clean_runner_orders(runner_orders: DataFrame, corrected: bool = False) -> Da
         text.distance_km(F.col("distance")).alias("distance_km"),
         duration(F.col("duration")).alias("duration_min"),
         text.named_cancellation(F.col("cancellation")).alias("cancellation"),
+        *keep,
     )
 
 
