@@ -62,14 +62,18 @@ def visit_days(sales: DataFrame) -> DataFrame:
     return days.groupBy("customer_id").agg(F.count("*").alias("visit_days"))
 
 
-def approx_visit_days(sales: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct purchase days per customer.
-
-    One fixed-size sketch per customer, merged across tasks; repeated lines
-    cannot raise the estimate.
+def approx_visit_days(sales: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Sketch estimate of distinct purchase days per customer.
+
+    Each customer's days go into a DataSketches HLL sketch (``hll_sketch_agg``)
+    that is built per task and merged after the shuffle, so a customer with a
+    third of all lines still ships one small sketch per task.  A sketch keeps
+    exact coupons until it holds about ``2 ** lg_config_k / 4`` values, so the
+    few hundred days of a till history are counted with no hash loss, and
+    repeated lines cannot raise the estimate.
     """
     return sales.groupBy("customer_id").agg(
-        F.approx_count_distinct("order_date", relative_error)
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.unix_date("order_date"), lg_config_k))
         .cast("double")
         .alias("visit_days_estimate")
     )

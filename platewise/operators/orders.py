@@ -36,10 +36,15 @@ def unique_orders(lines: DataFrame) -> DataFrame:
     return lines.select("order_id").distinct().agg(F.count("order_id").alias("orders"))
 
 
-def approx_unique_orders(lines: DataFrame, relative_error: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct order ids (about 0.5% error)."""
+def approx_unique_orders(lines: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Sketch estimate of the distinct order ids.
+
+    A DataSketches HLL sketch per task, merged into one: with
+    ``2 ** 16`` buckets the relative standard error is about 0.4%, and
+    repeated lines or large orders cannot raise the estimate.
+    """
     return lines.agg(
-        F.approx_count_distinct("order_id", relative_error)
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_config_k))
         .cast("double")
         .alias("orders_estimate")
     )
