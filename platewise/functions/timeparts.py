@@ -49,9 +49,3 @@ def weekday_sunday0(ts: Column) -> Column:
     """Day of the week, Sunday 0 through Saturday 6."""
     return F.dayofweek(ts) - 1
 
-
-def hour_start(ts: Column) -> Column:
-    """The start of the clock hour holding ``ts``, as ``timestamp_ntz``."""
-    return F.make_timestamp_ntz(
-        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
-    )

@@ -151,6 +151,6 @@ LEFT JOIN waits w ON w.runner_id = u.runner_id"""
 
 # Delivered and cancelled record counts per courier.
 RUNNER_DELIVERY_COUNTS = f"""WITH {CLEAN_RECORDS_CTE}
-SELECT runner_id, COUNT(*) FILTER (WHERE cancellation IS NULL) AS delivered_orders,
-       COUNT(cancellation) AS cancelled_orders
+SELECT runner_id, COUNT(*) FILTER (WHERE cancellation IS NULL) AS delivered,
+       COUNT(cancellation) AS cancelled
 FROM clean_records GROUP BY runner_id"""

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.timeparts import hour_start, weekday_sunday0
+from platewise.functions.timeparts import weekday_sunday0
 from platewise.operators.cleaning import delivered_records
 from platewise.sources.tables import bounded
 
@@ -148,16 +148,20 @@ def hourly_weekday_matrix(lines: DataFrame) -> DataFrame:
 
 
 def hourly_line_counts(lines: DataFrame) -> DataFrame:
-    """Lines per clock hour (date and hour) of the stored order time."""
-    return lines.groupBy(hour_start(F.col("order_time")).alias("hour_start")).agg(
+    """Lines per one-hour window [start, start + 1 hour) of the stored order time."""
+    return lines.groupBy(F.window("order_time", "1 hour").alias("window")).agg(
         F.count("*").alias("pizzas")
+    ).select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "pizzas",
     )
 
 
 def undispatched_orders(lines: DataFrame, records: DataFrame) -> DataFrame:
-    """Orders with lines but no dispatch record, with their size and time."""
-    per_order = lines.groupBy("order_id", "customer_id").agg(
-        F.min("order_time").alias("order_time"),
+    """Orders with lines but no dispatch record, with their size and first time."""
+    per_order = lines.groupBy("order_id").agg(
+        F.min("order_time").alias("first_order_time"),
         F.count("*").alias("pizzas"),
     )
     return per_order.join(records.select("order_id"), "order_id", "left_anti")

@@ -65,12 +65,13 @@ FROM clean_lines GROUP BY 1, 2"""
 
 # Lines per clock hour.
 HOURLY_LINE_COUNTS = f"""WITH {CLEAN_LINES_CTE}
-SELECT date_trunc('hour', order_time) AS hour_start, COUNT(*) AS pizzas
-FROM clean_lines GROUP BY 1"""
+SELECT date_trunc('hour', order_time) AS window_start,
+       date_trunc('hour', order_time) + INTERVAL 1 HOUR AS window_end, COUNT(*) AS pizzas
+FROM clean_lines GROUP BY 1, 2"""
 
 # Orders with lines but no dispatch record.
 UNDISPATCHED_ORDERS = f"""WITH {CLEAN_LINES_CTE}
-SELECT order_id, customer_id, MIN(order_time) AS order_time, COUNT(*) AS pizzas
+SELECT order_id, MIN(order_time) AS first_order_time, COUNT(*) AS pizzas
 FROM clean_lines l
 WHERE NOT EXISTS (SELECT 1 FROM runner_orders r WHERE r.order_id = l.order_id)
-GROUP BY order_id, customer_id"""
+GROUP BY order_id"""

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platewise.functions.numeric import price_of
-from platewise.functions.timeparts import hour_start
 from platewise.operators.cleaning import clean_customer_orders, clean_runner_orders
 from platewise.operators.pricing import PRICES
 from platewise.sources.schemas import CLEAN_CUSTOMER_ORDERS
@@ -92,18 +91,25 @@ def read_clean_records(spark: SparkSession, location: str) -> DataFrame:
 
 def run_hourly_line_counts(spark: SparkSession, folder: str, location: str,
                            max_files_per_trigger: int | None = None) -> None:
-    """Keep lines per clock hour up to date; late lines update their hour."""
+    """Keep lines per clock hour up to date; late lines update their hour.
+
+    No watermark: a line counts however late it arrives.  The state holds one
+    count per hour that has lines, so it grows with the calendar, not the data.
+    """
     lines = clean_customer_orders(stream_table(spark, folder, "customer_orders",
                                                max_files_per_trigger))
-    counts = lines.groupBy(hour_start(F.col("order_time")).alias("hour_start")).agg(
+    counts = lines.groupBy(F.window("order_time", "1 hour").alias("window")).agg(
         F.count("*").alias("pizzas")
-    )
+    ).select("window.start", "window.end", "pizzas")
     _finish(_start(counts, location, "hourly_lines", mode="update",
                    foreach_batch=epoch_writer(f"{location}/changes")))
 
 
 def read_hourly_line_counts(spark: SparkSession, location: str) -> DataFrame:
-    return latest_per_key(spark, f"{location}/changes", ["hour_start"])
+    latest = latest_per_key(spark, f"{location}/changes", ["start"])
+    return latest.select(
+        F.col("start").alias("window_start"), F.col("end").alias("window_end"), "pizzas"
+    )
 
 
 def run_runner_delivery_counts(spark: SparkSession, folder: str, location: str,
@@ -112,8 +118,8 @@ def run_runner_delivery_counts(spark: SparkSession, folder: str, location: str,
     records = clean_runner_orders(stream_table(spark, folder, "runner_orders",
                                                max_files_per_trigger))
     counts = records.groupBy("runner_id").agg(
-        F.count(F.when(F.col("cancellation").isNull(), 1)).alias("delivered_orders"),
-        F.count("cancellation").alias("cancelled_orders"),
+        F.count(F.when(F.col("cancellation").isNull(), 1)).alias("delivered"),
+        F.count("cancellation").alias("cancelled"),
     )
     _finish(_start(counts, location, "runner_counts", mode="update",
                    foreach_batch=epoch_writer(f"{location}/changes")))
