@@ -176,11 +176,13 @@ def runner_delivery_rate(records: DataFrame, corrected: bool = False) -> DataFra
 def cancellation_breakdown(records: DataFrame) -> DataFrame:
     """Records per named cancellation and their share of all records."""
     per_text = records.groupBy("cancellation").agg(F.count("*").alias("orders"))
+    # The total is a scalar subquery over the few per-text rows, bound once.
     total = per_text.select(F.sum("orders")).scalar()
-    return per_text.where(F.col("cancellation").isNotNull()).select(
+    named = per_text.where(F.col("cancellation").isNotNull())
+    return named.select("cancellation", "orders", total.alias("_total")).select(
         "cancellation",
         "orders",
-        share_hundredths(F.col("orders"), total, percent=True).alias("share_percent"),
+        share_hundredths(F.col("orders"), F.col("_total"), percent=True).alias("share_percent"),
     )
 
 
