@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) for the cleaning rules, used to check the jobs.
+"""Check SQL (DuckDB dialect) for the cleaning rules, used to check the jobs.
 
 The source tables are expected as views under their own names.  The
-``*_CTE`` constants are common table expressions that the other reference
+``*_CTE`` constants are common table expressions that the other check
 queries start from; the helpers below spell out in SQL the same text, time
 and rounding rules that :mod:`platewise.functions` implements as Spark
 expressions.

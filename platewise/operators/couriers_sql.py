@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the courier jobs, used to check them."""
+"""Check SQL (DuckDB dialect) for the courier jobs, used to check them."""
 
 from __future__ import annotations
 

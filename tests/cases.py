@@ -1,4 +1,4 @@
-"""Every job with reference SQL, paired with that SQL."""
+"""Every job with check SQL, paired with that SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL, run by DuckDB over the same tables.
+"""Each job equals its check SQL, run by DuckDB over the same tables.
 
 The SQL is written straight from the rules (windows over raw rows, unions,
 correlated lookups), so agreement checks the skew-proof Spark plans against an

@@ -1,7 +1,7 @@
 """Hot keys: expanding large counts, and one order holding a third of all lines.
 
-The rows are made up for the test.  A brute-force expansion in Python is the
-reference for :func:`platewise.operators.skew.number_units`; a tiny chunk size
+The rows are made up for the test.  A brute-force expansion in Python gives the
+expected result of :func:`platewise.operators.skew.number_units`; a tiny chunk size
 sends most counts down the chunked path.
 """
 
