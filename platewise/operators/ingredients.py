@@ -65,18 +65,21 @@ def top_exclusions(lines: DataFrame, toppings: DataFrame, k: int = 1) -> DataFra
     return top_toppings(lines, toppings, "exclusions", k)
 
 
-def order_line_arrays(lines: DataFrame) -> DataFrame:
-    """Number the pizzas of each order and split their change lists.
-
-    Pizzas are numbered 1..n within the order by pizza id, then exclusions
-    text, then extras text (code-point order, nulls last); identical lines get
-    consecutive numbers.  Identical lines are counted first, so the window
-    sees one row per distinct kind of pizza in an order and a huge order is
-    numbered by :func:`platewise.operators.skew.number_units` across tasks.
-    """
-    kinds = lines.groupBy("order_id", "pizza_id", "exclusions", "extras").agg(
+def _counted_kinds(lines: DataFrame) -> DataFrame:
+    """Identical lines collapsed to one row per kind of pizza in an order."""
+    return lines.groupBy("order_id", "pizza_id", "exclusions", "extras").agg(
         F.count("*").alias("n")
     )
+
+
+def _numbered_lines(kinds: DataFrame) -> DataFrame:
+    """One row per line of the counted kinds, numbered 1..n within its order.
+
+    Pizzas are numbered by pizza id, then exclusions text, then extras text
+    (code-point order, nulls last); identical lines get consecutive numbers.
+    The window sees one row per kind, and a huge count is expanded across
+    tasks by :func:`platewise.operators.skew.number_units`.
+    """
     order = Window.partitionBy("order_id").orderBy(
         F.asc_nulls_last("pizza_id"),
         F.asc_nulls_last("exclusions"),
@@ -85,9 +88,20 @@ def order_line_arrays(lines: DataFrame) -> DataFrame:
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     kinds = kinds.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
     numbered = number_units(kinds, "n", "start", "pizza_number_in_order")
-    return numbered.select(
+    return numbered.withColumn(
+        "pizza_number_in_order", F.col("pizza_number_in_order").cast("bigint")
+    )
+
+
+def order_line_arrays(lines: DataFrame) -> DataFrame:
+    """Number the pizzas of each order and split their change lists.
+
+    See :func:`_numbered_lines` for the numbering; the lists become arrays of
+    the trimmed id texts, null staying null.
+    """
+    return _numbered_lines(_counted_kinds(lines)).select(
         "order_id",
-        F.col("pizza_number_in_order").cast("bigint"),
+        "pizza_number_in_order",
         text.id_texts(F.col("exclusions")).alias("exclusions"),
         text.id_texts(F.col("extras")).alias("extras"),
     )
@@ -197,27 +211,135 @@ def topping_usage_delivered(
         F.count("*").alias("n")
     )
     kinds = kinds.join(bounded(recipes), "pizza_id", "left")
+    per_kind = _topping_counts(kinds, ["pizza_id", "exclusions", "extras", "n"])
+    used = F.col("uses") * F.col("n")
+    totals = per_kind.groupBy("topping_id").agg(F.sum(used).cast("bigint").alias("times_used"))
+    return totals.join(bounded(toppings), "topping_id").select(
+        "topping_id", "topping_name", "times_used"
+    )
+
+
+def _ids(c: Column) -> Column:
+    """The ids of an id-list text, or an empty array for null."""
+    return F.coalesce(text.id_list(c), F.array().cast("array<bigint>"))
+
+
+def _topping_counts(kinds: DataFrame, keys: list[str]) -> DataFrame:
+    """Per kind of pizza and topping id, how often the topping goes in.
+
+    ``kinds`` carries the recipe text as ``toppings``.  A topping goes in as
+    often as the recipe lists it minus the times it is excluded (never below
+    zero), plus the times it is added as an extra.
+    """
 
     def tagged(c: Column, source: str) -> Column:
-        ids = F.coalesce(text.id_list(c), F.array().cast("array<bigint>"))
-        return F.transform(ids, lambda i: F.struct(i.alias("topping_id"), F.lit(source).alias("src")))
+        return F.transform(_ids(c), lambda i: F.struct(i.alias("topping_id"),
+                                                       F.lit(source).alias("src")))
 
     uses = F.concat(
         tagged(F.col("toppings"), "recipe"),
         tagged(F.col("exclusions"), "exclude"),
         tagged(F.col("extras"), "extra"),
     )
-    kind_keys = ["pizza_id", "exclusions", "extras", "n"]
-    exploded = kinds.select(*kind_keys, F.explode(uses).alias("use")).select(
-        *kind_keys, "use.topping_id", "use.src"
+    exploded = kinds.select(*keys, F.explode(uses).alias("use")).select(
+        *keys, "use.topping_id", "use.src"
     )
-    per_kind = exploded.groupBy(*kind_keys, "topping_id").agg(
+    counts = exploded.groupBy(*keys, "topping_id").agg(
         F.count(F.when(F.col("src") == "recipe", 1)).alias("r"),
         F.count(F.when(F.col("src") == "exclude", 1)).alias("x"),
         F.count(F.when(F.col("src") == "extra", 1)).alias("e"),
     )
-    used = (F.greatest(F.col("r") - F.col("x"), F.lit(0)) + F.col("e")) * F.col("n")
-    totals = per_kind.groupBy("topping_id").agg(F.sum(used).cast("bigint").alias("times_used"))
-    return totals.join(bounded(toppings), "topping_id").select(
-        "topping_id", "topping_name", "times_used"
+    return counts.select(
+        *keys, "topping_id",
+        (F.greatest(F.col("r") - F.col("x"), F.lit(0)) + F.col("e")).alias("uses"),
+    )
+
+
+def _ingredient_item(name: Column, uses: Column) -> Column:
+    """'Bacon' for one use, '2xBacon' for two."""
+    return F.when(uses > 1, F.concat(uses.cast("string"), F.lit("x"), name)).otherwise(name)
+
+
+def _in_name_order(pairs: Column) -> Column:
+    """``array<struct<name, item>>`` to the items joined by ', ' in name order."""
+    return F.array_join(F.transform(F.array_sort(pairs), lambda p: p["item"]), ", ")
+
+
+def _ingredients_in_row(recipe: Column, exclusions: Column, extras: Column,
+                        lookup: Column) -> Column:
+    """The ingredient text of one kind of pizza, from arrays and a name map."""
+    r, x, e = _ids(recipe), _ids(exclusions), _ids(extras)
+
+    def uses(i: Column) -> Column:
+        def times(arr: Column) -> Column:
+            return F.size(F.filter(arr, lambda v: v == i))
+        return F.greatest(times(r) - times(x), F.lit(0)) + times(e)
+
+    pairs = F.transform(
+        F.array_distinct(F.concat(r, e)),
+        lambda i: F.struct(
+            F.element_at(lookup, i).alias("name"),
+            _ingredient_item(F.element_at(lookup, i), uses(i)).alias("item"),
+            uses(i).alias("uses"),
+        ),
+    )
+    kept = F.filter(pairs, lambda p: p["name"].isNotNull() & (p["uses"] > 0))
+    return _in_name_order(F.transform(
+        kept, lambda p: F.struct(p["name"].alias("name"), p["item"].alias("item"))))
+
+
+def _ingredient_dictionary(kinds: DataFrame, recipes: DataFrame,
+                           toppings: DataFrame) -> DataFrame:
+    """Ingredient text per distinct (pizza_id, exclusions, extras)."""
+    keys = ["pizza_id", "exclusions", "extras"]
+    combos = kinds.select(*keys).distinct().join(bounded(recipes), "pizza_id", "left")
+    counts = _topping_counts(combos, keys).where(F.col("uses") > 0)
+    named = counts.join(toppings.select("topping_id", "topping_name"), "topping_id")
+    item = _ingredient_item(F.col("topping_name"), F.col("uses"))
+    return named.groupBy(*keys).agg(
+        _in_name_order(
+            F.collect_list(F.struct(F.col("topping_name").alias("name"), item.alias("item")))
+        ).alias("ingredients")
     )
+
+
+def order_line_ingredients(
+    lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame,
+    max_lookup_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Each ordered pizza's ingredients, alphabetically, with '2x' for doubles.
+
+    A topping counts as in :func:`topping_usage_delivered`: recipe minus
+    exclusions (never below zero) plus extras.  Toppings used twice or more
+    are written '2xBacon'; unused and unknown ones are left out.  Names sort
+    in code-point order.  Lines are numbered as in :func:`order_line_arrays`,
+    so the two reports line up; every line is listed, repeats included.
+
+    A small topping table becomes an in-memory map and the text is built in
+    the row.  A large one is joined per distinct change combination instead,
+    and the result is joined back null-safely.
+    """
+    kinds = _counted_kinds(lines)
+    lookup = _topping_lookup(toppings, max_lookup_rows)
+    if lookup is not None:
+        with_recipe = kinds.join(bounded(recipes), "pizza_id", "left")
+        texts = with_recipe.select(
+            *kinds.columns,
+            _ingredients_in_row(F.col("toppings"), F.col("exclusions"), F.col("extras"),
+                                lookup).alias("ingredients"),
+        )
+    else:
+        dictionary = _ingredient_dictionary(kinds, recipes, toppings).select(
+            F.col("pizza_id").alias("_p"), F.col("exclusions").alias("_x"),
+            F.col("extras").alias("_e"), "ingredients",
+        )
+        same = (
+            kinds.pizza_id.eqNullSafe(dictionary._p)
+            & kinds.exclusions.eqNullSafe(dictionary._x)
+            & kinds.extras.eqNullSafe(dictionary._e)
+        )
+        texts = kinds.join(dictionary, same, "left").select(
+            *kinds.columns, F.coalesce("ingredients", F.lit("")).alias("ingredients")
+        )
+    numbered = _numbered_lines(texts).join(bounded(names), "pizza_id", "left")
+    return numbered.select("order_id", "pizza_number_in_order", "pizza_name", "ingredients")

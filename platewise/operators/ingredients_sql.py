@@ -84,3 +84,39 @@ per_line AS (
 SELECT t.topping_id, t.topping_name, CAST(SUM(greatest(r - x, 0) + e) AS BIGINT) AS times_used
 FROM per_line p JOIN pizza_toppings t ON t.topping_id = p.id
 GROUP BY t.topping_id, t.topping_name"""
+
+# Ingredients of each ordered pizza in name order, '2x' for doubled toppings.
+ORDER_LINE_INGREDIENTS = f"""WITH {CLEAN_LINES_CTE},
+numbered AS (
+    SELECT l.*, r.toppings,
+           ROW_NUMBER() OVER (PARTITION BY l.order_id
+                              ORDER BY l.pizza_id NULLS LAST, l.exclusions NULLS LAST,
+                                       l.extras NULLS LAST) AS pizza_number_in_order
+    FROM clean_lines l LEFT JOIN pizza_recipes r ON l.pizza_id = r.pizza_id),
+uses AS (
+    SELECT order_id, pizza_number_in_order, UNNEST({id_list('toppings')}) AS id, 'recipe' AS src
+    FROM numbered
+    UNION ALL SELECT order_id, pizza_number_in_order, UNNEST({id_list('exclusions')}), 'exclude'
+    FROM numbered
+    UNION ALL SELECT order_id, pizza_number_in_order, UNNEST({id_list('extras')}), 'extra'
+    FROM numbered),
+per_id AS (
+    SELECT order_id, pizza_number_in_order, id,
+           greatest(COUNT(*) FILTER (WHERE src = 'recipe')
+                    - COUNT(*) FILTER (WHERE src = 'exclude'), 0)
+           + COUNT(*) FILTER (WHERE src = 'extra') AS uses
+    FROM uses GROUP BY order_id, pizza_number_in_order, id),
+items AS (
+    SELECT p.order_id, p.pizza_number_in_order, t.topping_name,
+           CASE WHEN p.uses > 1 THEN CAST(p.uses AS VARCHAR) || 'x' || t.topping_name
+                ELSE t.topping_name END AS item
+    FROM per_id p JOIN pizza_toppings t ON t.topping_id = p.id WHERE p.uses > 0),
+texts AS (
+    SELECT order_id, pizza_number_in_order,
+           string_agg(item, ', ' ORDER BY topping_name, item) AS ingredients
+    FROM items GROUP BY order_id, pizza_number_in_order)
+SELECT n.order_id, CAST(n.pizza_number_in_order AS BIGINT) AS pizza_number_in_order,
+       pn.pizza_name, COALESCE(x.ingredients, '') AS ingredients
+FROM numbered n
+LEFT JOIN pizza_names pn ON n.pizza_id = pn.pizza_id
+LEFT JOIN texts x ON x.order_id = n.order_id AND x.pizza_number_in_order = n.pizza_number_in_order"""

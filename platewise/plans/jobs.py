@@ -308,6 +308,12 @@ def order_line_arrays(spark: SparkSession, folder: str) -> DataFrame:
     return ingredients.order_line_arrays(_lines(Tables(spark, folder)))
 
 
+def order_line_ingredients(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return ingredients.order_line_ingredients(_lines(t), t.pizza_names, t.pizza_recipes,
+                                              t.pizza_toppings)
+
+
 def order_line_labels(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return ingredients.order_line_labels(_lines(t), t.pizza_names)

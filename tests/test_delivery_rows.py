@@ -169,3 +169,31 @@ def test_revenue(t):
         t.lines, t.records, t.names, corrected=True).collect()[0][0] == 60
     # Orders earn 12 - 3.00, 34 - 3.75 and 10 - 9.00.
     assert pricing.net_earnings(t.lines, t.records, t.names).collect()[0][0] == Decimal("40.25")
+
+
+def test_order_line_ingredients(t):
+    # Order 2's first two pizzas drop Cheese and add Bacon and Olives.
+    expected = {
+        (1, 1): ("Meatlovers", "Bacon, Cheese"),
+        (2, 1): ("Meatlovers", "2xBacon, Olives"),
+        (2, 2): ("Meatlovers", "2xBacon, Olives"),
+        (2, 3): ("Vegetarian", "Basil, Cheese, Olives"),
+        (3, 1): ("Vegetarian", "Cheese, Olives"),
+        (4, 1): ("Meatlovers", "2xBacon, Cheese"),
+    }
+    for max_lookup_rows in (100, 0):
+        got = ingredients.order_line_ingredients(
+            t.lines, t.names, t.recipes, t.toppings, max_lookup_rows=max_lookup_rows)
+        assert {(r[0], r[1]): (r[2], r[3]) for r in got.collect()} == expected
+
+
+def test_order_line_ingredients_lookup_and_dictionary_agree(spark, sf001):
+    from platewise.sources.tables import Tables
+
+    tables = Tables(spark, sf001)
+    lines = cleaning.clean_customer_orders(tables.customer_orders)
+    args = (lines, tables.pizza_names, tables.pizza_recipes, tables.pizza_toppings)
+    in_row = ingredients.order_line_ingredients(*args)
+    joined = ingredients.order_line_ingredients(*args, max_lookup_rows=0)
+    assert in_row.count() == lines.count()
+    assert in_row.exceptAll(joined).count() == 0 and joined.exceptAll(in_row).count() == 0
