@@ -8,13 +8,20 @@ in-memory lookup, only after a size check, with a shuffle-based path beyond it.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions import text
 from platewise.operators.orders import delivered_lines
 from platewise.operators.skew import number_units
-from platewise.sources.tables import BROADCAST_MAX_ROWS, bounded
+from platewise.sources.tables import bounded
+
+# Largest topping table turned into an in-memory id -> name map.  Spark looks
+# keys up in a literal map by a linear search and ships the map with every
+# task, so the map is kept far smaller than a broadcast table.
+LOOKUP_MAX_ROWS = 1_000
 
 
 def _names_in_id_order(pairs: Column) -> Column:
@@ -72,13 +79,17 @@ def _counted_kinds(lines: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_lines(kinds: DataFrame) -> DataFrame:
+def _numbered_lines(
+    kinds: DataFrame, per_kind: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """One row per line of the counted kinds, numbered 1..n within its order.
 
     Pizzas are numbered by pizza id, then exclusions text, then extras text
     (code-point order, nulls last); identical lines get consecutive numbers.
     The window sees one row per kind, and a huge count is expanded across
-    tasks by :func:`platewise.operators.skew.number_units`.
+    tasks by :func:`platewise.operators.skew.number_units`.  ``per_kind``
+    adds columns after the window and before the expansion, so they are
+    computed once per kind of pizza.
     """
     order = Window.partitionBy("order_id").orderBy(
         F.asc_nulls_last("pizza_id"),
@@ -87,6 +98,8 @@ def _numbered_lines(kinds: DataFrame) -> DataFrame:
     )
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     kinds = kinds.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    if per_kind is not None:
+        kinds = per_kind(kinds)
     numbered = number_units(kinds, "n", "start", "pizza_number_in_order")
     return numbered.withColumn(
         "pizza_number_in_order", F.col("pizza_number_in_order").cast("bigint")
@@ -171,7 +184,7 @@ def _list_labels(lines: DataFrame, toppings: DataFrame) -> DataFrame:
 
 
 def order_line_labels_corrected(
-    lines: DataFrame, names: DataFrame, toppings: DataFrame, max_lookup_rows: int = BROADCAST_MAX_ROWS
+    lines: DataFrame, names: DataFrame, toppings: DataFrame, max_lookup_rows: int = LOOKUP_MAX_ROWS
 ) -> DataFrame:
     """Label per pizza: type, then ' - Exclude ' and ' - Extra ' with topping names.
 
@@ -265,27 +278,32 @@ def _in_name_order(pairs: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(pairs), lambda p: p["item"]), ", ")
 
 
-def _ingredients_in_row(recipe: Column, exclusions: Column, extras: Column,
-                        lookup: Column) -> Column:
-    """The ingredient text of one kind of pizza, from arrays and a name map."""
-    r, x, e = _ids(recipe), _ids(exclusions), _ids(extras)
+def _per_topping_uses(lookup: Column) -> Column:
+    """Per topping of a row's ``_r``/``_x``/``_e`` id arrays, its name and uses.
+
+    The arrays must already be columns of the row, so that each is parsed
+    once rather than once per reference inside the lambdas.
+    """
+    r, x, e = F.col("_r"), F.col("_x"), F.col("_e")
 
-    def uses(i: Column) -> Column:
-        def times(arr: Column) -> Column:
-            return F.size(F.filter(arr, lambda v: v == i))
-        return F.greatest(times(r) - times(x), F.lit(0)) + times(e)
+    def times(arr: Column, i: Column) -> Column:
+        return F.size(F.filter(arr, lambda v: v == i))
 
-    pairs = F.transform(
+    return F.transform(
         F.array_distinct(F.concat(r, e)),
         lambda i: F.struct(
             F.element_at(lookup, i).alias("name"),
-            _ingredient_item(F.element_at(lookup, i), uses(i)).alias("item"),
-            uses(i).alias("uses"),
+            (F.greatest(times(r, i) - times(x, i), F.lit(0)) + times(e, i)).alias("uses"),
         ),
     )
-    kept = F.filter(pairs, lambda p: p["name"].isNotNull() & (p["uses"] > 0))
+
+
+def _ingredient_text(uses: Column) -> Column:
+    """``array<struct<name, uses>>`` to the ingredient text, unknown and unused left out."""
+    kept = F.filter(uses, lambda p: p["name"].isNotNull() & (p["uses"] > 0))
     return _in_name_order(F.transform(
-        kept, lambda p: F.struct(p["name"].alias("name"), p["item"].alias("item"))))
+        kept, lambda p: F.struct(p["name"].alias("name"),
+                                 _ingredient_item(p["name"], p["uses"]).alias("item"))))
 
 
 def _ingredient_dictionary(kinds: DataFrame, recipes: DataFrame,
@@ -305,7 +323,7 @@ def _ingredient_dictionary(kinds: DataFrame, recipes: DataFrame,
 
 def order_line_ingredients(
     lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame,
-    max_lookup_rows: int = BROADCAST_MAX_ROWS,
+    max_lookup_rows: int = LOOKUP_MAX_ROWS,
 ) -> DataFrame:
     """Each ordered pizza's ingredients, alphabetically, with '2x' for doubles.
 
@@ -322,12 +340,22 @@ def order_line_ingredients(
     kinds = _counted_kinds(lines)
     lookup = _topping_lookup(toppings, max_lookup_rows)
     if lookup is not None:
-        with_recipe = kinds.join(bounded(recipes), "pizza_id", "left")
-        texts = with_recipe.select(
-            *kinds.columns,
-            _ingredients_in_row(F.col("toppings"), F.col("exclusions"), F.col("extras"),
-                                lookup).alias("ingredients"),
-        )
+        # Recipes are parsed once, on the small side of the broadcast join.
+        parsed = recipes.select("pizza_id", _ids(F.col("toppings")).alias("_r"))
+        with_recipe = kinds.join(bounded(parsed), "pizza_id", "left")
+
+        def add_text(df: DataFrame) -> DataFrame:
+            keep = [c for c in df.columns if c != "_r"]
+            arrays = df.select(
+                *keep,
+                F.coalesce(F.col("_r"), F.array().cast("array<bigint>")).alias("_r"),
+                _ids(F.col("exclusions")).alias("_x"),
+                _ids(F.col("extras")).alias("_e"),
+            )
+            counted = arrays.select(*keep, _per_topping_uses(lookup).alias("_u"))
+            return counted.select(*keep, _ingredient_text(F.col("_u")).alias("ingredients"))
+
+        numbered = _numbered_lines(with_recipe, add_text)
     else:
         dictionary = _ingredient_dictionary(kinds, recipes, toppings).select(
             F.col("pizza_id").alias("_p"), F.col("exclusions").alias("_x"),
@@ -341,5 +369,6 @@ def order_line_ingredients(
         texts = kinds.join(dictionary, same, "left").select(
             *kinds.columns, F.coalesce("ingredients", F.lit("")).alias("ingredients")
         )
-    numbered = _numbered_lines(texts).join(bounded(names), "pizza_id", "left")
+        numbered = _numbered_lines(texts)
+    numbered = numbered.join(bounded(names), "pizza_id", "left")
     return numbered.select("order_id", "pizza_number_in_order", "pizza_name", "ingredients")
