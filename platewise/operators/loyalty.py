@@ -16,10 +16,12 @@ days.  The menu is broadcast only after its size check.
 from __future__ import annotations
 
 import datetime as dt
+from typing import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.operators.skew import number_units
 from platewise.sources.tables import bounded
 
 POINTS = "decimal(38,2)"
@@ -130,26 +132,47 @@ def favourite_items(sales: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
-def _member_days(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Distinct (member, priced purchase day) pairs with the join date."""
-    days = priced_sales(sales, menu).select("customer_id", "order_date").distinct()
-    return days.join(_joined_members(members), "customer_id")
+def _sale_counts(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Identical priced sale rows counted: one row per customer, day, item and price.
+
+    Jobs that list sale rows work on these counts, which partial aggregation
+    builds before any shuffle, and expand them only at the end.  The raw
+    sales are then read once and never shuffled whole.
+    """
+    return (
+        priced_sales(sales, menu)
+        .groupBy("customer_id", "order_date", "product_name", "price")
+        .agg(F.count("*").alias("n"))
+    )
 
 
-def _lines_on_days(sales: DataFrame, menu: DataFrame, days: DataFrame) -> DataFrame:
-    """Priced sale rows of the given (customer_id, order_date) pairs."""
-    return priced_sales(sales, menu).join(days, ["customer_id", "order_date"]).select(
-        "customer_id", "product_name"
+def _expand(counts: DataFrame) -> DataFrame:
+    """One row per counted sale again; a hot count is spread over tasks."""
+    counts = counts.withColumn("_start", F.lit(0).cast("bigint"))
+    return number_units(counts, "n", "_start", "_unit").drop("_unit")
+
+
+def _on_boundary_day(counts: DataFrame, members: DataFrame, on_side: Column,
+                     pick: Callable[[Column], Column]) -> DataFrame:
+    """Sale rows on the one day per member that ``pick`` chooses among ``on_side`` days.
+
+    Counted rows of a customer are at most its days times the menu, so the
+    window over a customer stays small even when one customer is hot.
+    """
+    joined = counts.join(_joined_members(members), "customer_id").where(on_side)
+    day = pick(F.col("order_date")).over(Window.partitionBy("customer_id"))
+    chosen = (
+        joined.withColumn("_day", day)
+        .where(F.col("order_date") == F.col("_day"))
+        .select("customer_id", "product_name", "n")
     )
+    return _expand(chosen).select("customer_id", "product_name")
 
 
 def first_member_items(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Sale rows on each member's first purchase day on or after joining."""
-    days = _member_days(sales, menu, members).where(
-        F.col("order_date") >= F.col("join_date")
-    )
-    first = days.groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
-    return _lines_on_days(sales, menu, first)
+    on_or_after = F.col("order_date") >= F.col("join_date")
+    return _on_boundary_day(_sale_counts(sales, menu), members, on_or_after, F.min)
 
 
 def last_premember_items(
@@ -160,16 +183,12 @@ def last_premember_items(
     The join day itself counts as before joining; with ``corrected`` only days
     strictly before the join day count.
     """
-    days = _member_days(sales, menu, members)
     before = (
         F.col("order_date") < F.col("join_date")
         if corrected
         else F.col("order_date") <= F.col("join_date")
     )
-    last = days.where(before).groupBy("customer_id").agg(
-        F.max("order_date").alias("order_date")
-    )
-    return _lines_on_days(sales, menu, last)
+    return _on_boundary_day(_sale_counts(sales, menu), members, before, F.max)
 
 
 def premember_totals(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -298,16 +317,6 @@ def monthly_member_points(
     ).agg(F.sum(F.col("spent") * per_unit).cast(POINTS).alias("points"))
 
 
-def _member_day_flags(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Per member and priced purchase day: the join date and line count."""
-    days = (
-        priced_sales(sales, menu)
-        .groupBy("customer_id", "order_date")
-        .agg(F.count("*").alias("n"))
-    )
-    return days.join(_joined_members(members), "customer_id")
-
-
 def sales_with_membership(
     sales: DataFrame, menu: DataFrame, members: DataFrame, corrected: bool = False
 ) -> DataFrame:
@@ -316,21 +325,20 @@ def sales_with_membership(
     The flag is 'Y' when the customer has a join date at all (default) or,
     with ``corrected``, when they had joined on or before the sale date.
     """
-    flags = _member_day_flags(sales, menu, members).select(
-        "customer_id", "order_date", "join_date"
-    )
-    joined = priced_sales(sales, menu).join(flags, ["customer_id", "order_date"], "left")
+    joined = _sale_counts(sales, menu).join(_joined_members(members), "customer_id", "left")
     if corrected:
         is_member = F.col("join_date") <= F.col("order_date")
     else:
         is_member = F.col("join_date").isNotNull()
-    return joined.select(
+    flagged = joined.select(
         "customer_id",
         "order_date",
         "product_name",
         "price",
         F.when(is_member, "Y").otherwise("N").alias("member"),
+        "n",
     )
+    return _expand(flagged)
 
 
 def member_purchase_ranking(
@@ -342,33 +350,27 @@ def member_purchase_ranking(
     on earlier days: all of them as originally written, or with ``corrected``
     only those made as a member, so each member's ranks start at 1.
     """
-    flags = _member_day_flags(sales, menu, members)
+    joined = _sale_counts(sales, menu).join(_joined_members(members), "customer_id", "left")
     joined_yet = F.col("join_date") <= F.col("order_date")
     counted = F.when(joined_yet, F.col("n")).otherwise(0) if corrected else F.col("n")
-    # One row per member and purchase day reaches this window.
-    earlier = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(
-        Window.unboundedPreceding, -1
+    # Counted rows of a customer are at most its days times the menu.  The
+    # frame holds every row of a strictly earlier day.
+    earlier = (
+        Window.partitionBy("customer_id")
+        .orderBy(F.unix_date("order_date"))
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
     rank = F.coalesce(F.sum(counted).over(earlier), F.lit(0)) + 1
-    ranked = (
-        flags.select(
-            "customer_id",
-            "order_date",
-            joined_yet.alias("joined_yet"),
-            rank.cast("bigint").alias("ranking"),
-        )
-        .where("joined_yet")
-        .drop("joined_yet")
-    )
-    joined = priced_sales(sales, menu).join(ranked, ["customer_id", "order_date"], "left")
-    return joined.select(
+    flagged = joined.select(
         "customer_id",
         "order_date",
         "product_name",
         "price",
-        F.when(F.col("ranking").isNotNull(), "Y").otherwise("N").alias("member"),
-        "ranking",
+        F.when(joined_yet, "Y").otherwise("N").alias("member"),
+        F.when(joined_yet, rank.cast("bigint")).alias("ranking"),
+        "n",
     )
+    return _expand(flagged)
 
 
 def customer_loyalty_summary(

@@ -8,6 +8,7 @@ sends most counts down the chunked path.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -51,3 +52,67 @@ def test_hot_order_is_numbered_completely(spark):
     excluding = {r.pizza_number_in_order for r in numbered.where(
         "order_id = 1 AND exclusions IS NOT NULL").select("pizza_number_in_order").collect()}
     assert excluding == {b + i for b in (0, 3000, 6000) for i in range(1, 601)}
+
+
+def _hot_sales(spark):
+    """Customer 'H' holds a third of the sales, 5000 of them identical on one day."""
+    from platewise.sources.schemas import MEMBERS, MENU, RESTAURANT_SALES
+
+    day = dt.date(2021, 1, 1)
+    hot = [("H", day, 1)] * 5000 + [("H", day + dt.timedelta(days=d), 1 + d % 3)
+                                     for d in range(1, 2000)]
+    rest = [(f"C{i % 700}", day + dt.timedelta(days=i % 40), 1 + i % 3) for i in range(13000)]
+    guests = [(None, day, 2)] * 30
+    sales = spark.createDataFrame(hot + rest + guests, RESTAURANT_SALES).repartition(8)
+    menu = spark.createDataFrame(
+        [(1, "sushi", Decimal(10)), (2, "curry", Decimal(15)), (3, "ramen", Decimal(12))], MENU)
+    members = spark.createDataFrame(
+        [("H", day), ("C1", day + dt.timedelta(days=10)), ("C2", None)], MEMBERS)
+    return sales, menu, members, hot + rest + guests
+
+
+def test_hot_customer_sales_listed_completely(spark):
+    from platewise.operators import loyalty
+
+    sales, menu, members, rows = _hot_sales(spark)
+    names = {1: "sushi", 2: "curry", 3: "ramen"}
+    joined = {"H": dt.date(2021, 1, 1), "C1": dt.date(2021, 1, 11)}
+    got = sorted(
+        (tuple(r) for r in loyalty.sales_with_membership(sales, menu, members, corrected=True)
+         .select("customer_id", "order_date", "product_name", "member").collect()),
+        key=str,
+    )
+    expected = sorted(
+        ((c, d, names[p], "Y" if c in joined and joined[c] <= d else "N") for c, d, p in rows),
+        key=str,
+    )
+    assert got == expected
+
+
+def test_hot_customer_first_member_day(spark):
+    from platewise.operators import loyalty
+
+    sales, menu, members, rows = _hot_sales(spark)
+    got = sorted(tuple(r) for r in loyalty.first_member_items(sales, menu, members).collect())
+    names = {1: "sushi", 2: "curry", 3: "ramen"}
+    expected = []
+    for member, join in (("H", dt.date(2021, 1, 1)), ("C1", dt.date(2021, 1, 11))):
+        first = min(d for c, d, _ in rows if c == member and d >= join)
+        expected += [(c, names[p]) for c, d, p in rows if c == member and d == first]
+    assert got == sorted(expected)
+    assert sum(1 for c, _ in got if c == "H") == 5000
+
+
+def test_hot_customer_ranks(spark):
+    from platewise.operators import loyalty
+
+    sales, menu, members, rows = _hot_sales(spark)
+    ranked = loyalty.member_purchase_ranking(sales, menu, members, corrected=True)
+    h = ranked.where("customer_id = 'H'").groupBy("order_date").agg(
+        F.min("ranking").alias("lo"), F.max("ranking").alias("hi"), F.count("*").alias("n"))
+    by_day = {r.order_date: (r.lo, r.hi, r.n) for r in h.collect()}
+    # The 5000 rows of the join day share rank 1; each later day adds one sale.
+    assert by_day[dt.date(2021, 1, 1)] == (1, 1, 5000)
+    assert by_day[dt.date(2021, 1, 2)] == (5001, 5001, 1)
+    assert by_day[dt.date(2021, 1, 1) + dt.timedelta(days=1999)] == (6999, 6999, 1)
+    assert ranked.count() == len(rows)
