@@ -197,3 +197,16 @@ def test_order_line_ingredients_lookup_and_dictionary_agree(spark, sf001):
     joined = ingredients.order_line_ingredients(*args, max_lookup_rows=0)
     assert in_row.count() == lines.count()
     assert in_row.exceptAll(joined).count() == 0 and joined.exceptAll(in_row).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_order_line_labels_lookup_and_dictionary_agree(spark, request, folder):
+    from platewise.sources.tables import Tables
+
+    tables = Tables(spark, request.getfixturevalue(folder))
+    lines = cleaning.clean_customer_orders(tables.customer_orders)
+    args = (lines, tables.pizza_names, tables.pizza_toppings)
+    in_row = ingredients.order_line_labels_corrected(*args)
+    joined = ingredients.order_line_labels_corrected(*args, max_lookup_rows=0)
+    assert in_row.count() == joined.count() > 0
+    assert in_row.exceptAll(joined).count() == 0 and joined.exceptAll(in_row).count() == 0
