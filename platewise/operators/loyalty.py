@@ -82,16 +82,19 @@ def approx_visit_days(sales: DataFrame, lg_config_k: int = 14) -> DataFrame:
 
 
 def first_items(sales: DataFrame, menu: DataFrame) -> DataFrame:
-    """Distinct item names bought on each customer's first priced day."""
-    day_items = (
-        priced_sales(sales, menu)
-        .groupBy("customer_id", "order_date")
-        .agg(F.collect_set("product_name").alias("names"))
-    )
-    first = day_items.groupBy("customer_id").agg(
-        F.min_by("names", "order_date").alias("names")
+    """Distinct item names bought on each customer's first priced day.
+
+    A customer's distinct (day, item) rows are at most its days times the
+    menu, so the window over a customer stays small even for a hot customer.
+    """
+    day_items = priced_sales(sales, menu).select("customer_id", "order_date", "product_name")
+    first = F.min("order_date").over(Window.partitionBy("customer_id"))
+    return (
+        day_items.distinct()
+        .withColumn("_first", first)
+        .where(F.col("order_date") == F.col("_first"))
+        .select("customer_id", "product_name")
     )
-    return first.select("customer_id", F.explode("names").alias("product_name"))
 
 
 def item_purchase_counts(sales: DataFrame, menu: DataFrame) -> DataFrame:
