@@ -110,13 +110,17 @@ def order_line_arrays(lines: DataFrame) -> DataFrame:
     """Number the pizzas of each order and split their change lists.
 
     See :func:`_numbered_lines` for the numbering; the lists become arrays of
-    the trimmed id texts, null staying null.
+    the trimmed id texts, null staying null, split once per kind of pizza.
     """
-    return _numbered_lines(_counted_kinds(lines)).select(
-        "order_id",
-        "pizza_number_in_order",
-        text.id_texts(F.col("exclusions")).alias("exclusions"),
-        text.id_texts(F.col("extras")).alias("extras"),
+    def split_lists(kinds: DataFrame) -> DataFrame:
+        return kinds.select(
+            "order_id", "n", "start",
+            text.id_texts(F.col("exclusions")).alias("exclusions"),
+            text.id_texts(F.col("extras")).alias("extras"),
+        )
+
+    return _numbered_lines(_counted_kinds(lines), split_lists).select(
+        "order_id", "pizza_number_in_order", "exclusions", "extras"
     )
 
 
