@@ -116,3 +116,69 @@ def test_hot_customer_ranks(spark):
     assert by_day[dt.date(2021, 1, 2)] == (5001, 5001, 1)
     assert by_day[dt.date(2021, 1, 1) + dt.timedelta(days=1999)] == (6999, 6999, 1)
     assert ranked.count() == len(rows)
+
+
+def test_hot_order_join_is_split(spark, tmp_path):
+    """With broadcasts off, the line-to-record join of a hot order is split by AQE."""
+    from contextlib import contextmanager
+
+    from platewise.operators import orders
+    from platewise.sources.schemas import RUNNER_ORDERS
+
+    @contextmanager
+    def settings(**conf):
+        old = {k: spark.conf.get(k, None) for k in conf}
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        try:
+            yield
+        finally:
+            for k, v in old.items():
+                if v is None:
+                    spark.conf.unset(k)
+                else:
+                    spark.conf.set(k, v)
+
+    # Made-up lines: order 1 holds a third of them; the customer ids keep the
+    # hot rows from compressing away in the shuffle.
+    when = dt.datetime(2021, 1, 1, 12)
+    spark.range(300000).select(
+        F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id")).cast("long").alias("order_id"),
+        ((F.col("id") * 7919) % 1000003).cast("long").alias("customer_id"),
+        (1 + F.col("id") % 2).cast("long").alias("pizza_id"),
+        F.lit(None).cast("string").alias("exclusions"),
+        F.lit(None).cast("string").alias("extras"),
+        F.lit(when).alias("order_time"),
+    ).write.parquet(str(tmp_path / "lines"))
+    spark.range(300000).select(
+        F.col("id").cast("long").alias("order_id"), F.lit(1).cast("long").alias("runner_id"),
+        F.lit("2021-01-01 12:30:00").alias("pickup_time"), F.lit("10km").alias("distance"),
+        F.lit("20 mins").alias("duration"),
+        F.when(F.col("id") % 2 == 0, F.lit("Customer Cancellation")).alias("cancellation"),
+    ).write.parquet(str(tmp_path / "records"))
+    with settings(**{
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }):
+        lines = cleaning.clean_customer_orders(
+            spark.read.schema(CUSTOMER_ORDERS).parquet(str(tmp_path / "lines")))
+        records = cleaning.clean_runner_orders(
+            spark.read.schema(RUNNER_ORDERS).parquet(str(tmp_path / "records")))
+        names = spark.createDataFrame([(1, "A"), (2, "B")], "pizza_id long, pizza_name string")
+        result = orders.delivered_by_type(lines, records, names)
+        got = {r.pizza_name: r.pizzas for r in result.collect()}
+        plan = result._jdf.queryExecution().executedPlan().toString()
+    # Order ids: every third line is order 1 (delivered, odd id); the rest keep
+    # their own id, delivered when odd.
+    expected = {"A": 0, "B": 0}
+    for i in range(300000):
+        order = 1 if i % 3 == 0 else i
+        if order % 2 == 1:
+            expected["A" if i % 2 == 0 else "B"] += 1
+    assert got == expected
+    assert "SortMergeJoin(skew=true)" in plan
