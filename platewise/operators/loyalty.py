@@ -6,11 +6,11 @@ each count), ``menu`` (product_id unique, product_name, price) and
 
 Scale notes.  A single customer may hold a large share of all till lines, so
 nothing here sorts or windows raw lines by customer.  Lines are first reduced
-by a partial (map-side) aggregation to one row per customer and day (or per
-customer, day and item), which bounds every later window to the number of days
-in the history.  Row-level outputs join the lines back on
-(customer_id, order_date), a key that spreads one customer over all of their
-days.  The menu is broadcast only after its size check.
+by a partial (map-side) aggregation to one row per customer and day, or per
+customer, day, item and price, which bounds every later window over a customer
+to its days times the menu.  Jobs that list sale rows work on the counted rows
+and expand them only at the end, so the sales are read once and never
+shuffled whole.  The menu is broadcast only after its size check.
 """
 
 from __future__ import annotations
