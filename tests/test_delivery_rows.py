@@ -210,3 +210,35 @@ def test_order_line_labels_lookup_and_dictionary_agree(spark, request, folder):
     joined = ingredients.order_line_labels_corrected(*args, max_lookup_rows=0)
     assert in_row.count() == joined.count() > 0
     assert in_row.exceptAll(joined).count() == 0 and joined.exceptAll(in_row).count() == 0
+
+
+def test_zero_duration_gives_no_speed(spark):
+    records = cleaning.clean_runner_orders(spark.createDataFrame([
+        (1, 5, "2021-01-03 18:10:40", "5km", "0 mins", None),
+        (2, 6, "2021-01-03 18:10:40", "5km", "0 mins", None),
+        (3, 6, "2021-01-03 19:10:40", "6km", "12 mins", None),
+    ], RUNNER_ORDERS), corrected=True)
+    assert by_first(couriers.avg_runner_speed(records)) == {5: None, 6: Decimal("0.50")}
+
+
+def test_tied_top_extras_go_to_the_smaller_name(spark, t):
+    lines = cleaning.clean_customer_orders(spark.createDataFrame([
+        (1, 11, 1, None, "10", ts(1, 3, 18, 0)),
+        (2, 11, 1, None, "1", ts(1, 3, 18, 0)),
+        (3, 11, 1, "2", None, ts(1, 3, 18, 0)),
+    ], CUSTOMER_ORDERS))
+    assert rows(ingredients.top_extras(lines, t.toppings)) == [("Bacon", 1)]
+    assert rows(ingredients.top_extras(lines, t.toppings, k=2)) == [("Bacon", 1), ("Olives", 1)]
+    assert rows(ingredients.top_exclusions(lines, t.toppings)) == [("Cheese", 1)]
+
+
+def test_empty_inputs(spark, t):
+    lines = cleaning.clean_customer_orders(spark.createDataFrame([], CUSTOMER_ORDERS))
+    records = cleaning.clean_runner_orders(spark.createDataFrame([], RUNNER_ORDERS))
+    assert orders.pizzas_ordered(lines).collect()[0][0] == 0
+    assert orders.delivered_by_type(lines, records, t.names).count() == 0
+    assert couriers.avg_runner_speed(records).count() == 0
+    assert ingredients.top_extras(lines, t.toppings).count() == 0
+    assert ingredients.order_line_ingredients(lines, t.names, t.recipes, t.toppings).count() == 0
+    # A sum over no delivered pizzas is null, as in SQL.
+    assert pricing.gross_revenue(lines, records, t.names).collect()[0][0] is None
