@@ -214,17 +214,8 @@ def runner_scorecard(runners: DataFrame, records: DataFrame, lines: DataFrame) -
     """
     delivered = F.col("cancellation").isNull()
     units = speed_units(F.col("distance_km"), F.col("duration_min"))
-    # Each record meets its order's first line time once; the wait counts only
-    # for delivered orders with a readable pickup.
-    first_time = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
-    pickup = pickup_timestamp(F.col("pickup_time"))
-    wait = F.when(
-        delivered & pickup.isNotNull(),
-        whole_minutes(elapsed_seconds(F.col("order_time"), pickup)),
-    )
     stats = (
         records.where(F.col("runner_id").isNotNull())
-        .join(first_time, "order_id", "left")
         .groupBy("runner_id")
         .agg(
             F.count("*").alias("assigned_orders"),
@@ -232,10 +223,21 @@ def runner_scorecard(runners: DataFrame, records: DataFrame, lines: DataFrame) -
             F.count(F.col("cancellation")).alias("cancelled_orders"),
             mean_speed(units).alias("avg_speed"),
             F.sum(F.when(delivered, F.col("distance_km"))).alias("total_distance_km"),
-            F.avg(wait).alias("avg_pickup_minutes"),
+        )
+    )
+    first_time = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    waits = (
+        _pickups(delivered_records(records))
+        .join(first_time, "order_id")
+        .groupBy("runner_id")
+        .agg(
+            F.avg(whole_minutes(elapsed_seconds(F.col("order_time"), F.col("pickup")))).alias(
+                "avg_pickup_minutes"
+            )
         )
     )
     card = runners.select("runner_id", "registration_date").join(stats, "runner_id", "left")
+    card = card.join(waits, "runner_id", "left")
     assigned = F.coalesce(F.col("assigned_orders"), F.lit(0))
     delivered_n = F.coalesce(F.col("delivered_orders"), F.lit(0))
     return card.select(
