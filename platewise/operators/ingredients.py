@@ -286,7 +286,7 @@ def _per_topping_uses(lookup: Column) -> Column:
     """Per topping of a row's ``_r``/``_x``/``_e`` id arrays, its name and uses.
 
     The arrays must already be columns of the row, so that each is parsed
-    once rather than once per reference inside the lambdas.
+    once rather than once per use inside the lambdas.
     """
     r, x, e = F.col("_r"), F.col("_x"), F.col("_e")
 
