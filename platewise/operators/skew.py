@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 CHUNK = 4096
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    """The session's shuffle partition count, or the default parallelism."""
+    spark = df.sparkSession
+    try:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
+
+
 def number_units(
     df: DataFrame, count_col: str, start_col: str, out_col: str, chunk: int = CHUNK
 ) -> DataFrame:
@@ -31,7 +40,13 @@ def number_units(
     chunks = df.where(n > chunk).select(
         "*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk))).alias("_chunk")
     )
-    chunks = chunks.repartition(F.col(start_col), F.col("_chunk"))
+    # A chunk row is small but expands to ``chunk`` rows, so adaptive execution
+    # must not merge chunk partitions by their size: an explicit partition
+    # count keeps them apart.  Hashing the whole row with its chunk index
+    # spreads the chunks of every hot row, whatever its start.
+    chunks = chunks.repartition(
+        _shuffle_partitions(df), *[F.col(c) for c in chunks.columns]
+    )
     first = start + F.col("_chunk") * chunk + 1
     last = start + F.least((F.col("_chunk") + 1) * chunk, n)
     large = chunks.select(

@@ -182,3 +182,13 @@ def test_hot_order_join_is_split(spark, tmp_path):
             expected["A" if i % 2 == 0 else "B"] += 1
     assert got == expected
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_many_hot_counts_spread_over_tasks(spark):
+    # Made-up counts: 40 distinct hot rows, all starting at 0, two chunks each.
+    df = spark.createDataFrame([(f"k{i}", 5000, 0) for i in range(40)],
+                               "key string, n long, start long")
+    units = number_units(df, "n", "start", "unit")
+    assert units.count() == 40 * 5000
+    used = units.select(F.spark_partition_id().alias("p")).distinct().count()
+    assert used >= 6
