@@ -192,3 +192,31 @@ def test_many_hot_counts_spread_over_tasks(spark):
     assert units.count() == 40 * 5000
     used = units.select(F.spark_partition_id().alias("p")).distinct().count()
     assert used >= 6
+
+
+def test_hot_order_ingredients_are_complete(spark):
+    from platewise.sources.schemas import PIZZA_NAMES, PIZZA_RECIPES, PIZZA_TOPPINGS
+
+    when = dt.datetime(2021, 3, 1, 12, 0)
+    # Made-up lines: order 1 holds 6000 doubled-bacon pizzas and 3000 without cheese.
+    hot = [(1, 7, 1, None, "1", when)] * 6000 + [(1, 7, 1, "2", None, when)] * 3000
+    rest = [(o, 8, 2, None, None, when) for o in range(2, 3002)]
+    lines = cleaning.clean_customer_orders(
+        spark.createDataFrame(hot + rest, CUSTOMER_ORDERS).repartition(8))
+    names = spark.createDataFrame([(1, "Meatlovers"), (2, "Vegetarian")], PIZZA_NAMES)
+    recipes = spark.createDataFrame([(1, "1, 2"), (2, "2, 3")], PIZZA_RECIPES)
+    toppings = spark.createDataFrame([(1, "Bacon"), (2, "Cheese"), (3, "Basil")], PIZZA_TOPPINGS)
+    result = ingredients.order_line_ingredients(lines, names, recipes, toppings)
+    texts = {(r.order_id, r.ingredients): r.n for r in result.groupBy("order_id", "ingredients")
+             .agg(F.count("*").alias("n")).collect()}
+    assert texts[(1, "2xBacon, Cheese")] == 6000
+    assert texts[(1, "Bacon")] == 3000
+    assert sum(n for (o, _), n in texts.items() if o != 1) == 3000
+    numbers = result.where("order_id = 1").agg(
+        F.countDistinct("pizza_number_in_order"), F.min("pizza_number_in_order"),
+        F.max("pizza_number_in_order")).collect()[0]
+    assert tuple(numbers) == (9000, 1, 9000)
+    # Null exclusions sort last, so the 3000 lines excluding cheese come first.
+    first = {r.ingredients for r in result.where(
+        "order_id = 1 AND pizza_number_in_order <= 3000").select("ingredients").collect()}
+    assert first == {"Bacon"}
