@@ -3,10 +3,12 @@
 * no cartesian product or nested-loop join: every join has an equality key;
 * no Python evaluation: all expressions stay in the JVM and in generated code;
 * no window without a partition key: a global window would pull every row
-  into one task.
+  into one task;
+* one scan per source table in the jobs that list counted rows again.
 
-The plans are inspected before adaptive execution rewrites them, so the
-checks see the operators the query asks for, not the runtime choices.
+The first three are checked on plans before adaptive execution rewrites them,
+so they see the operators the query asks for, not the runtime choices.  The
+scan count is checked on the executed plan, where shared shuffles are reused.
 """
 
 from __future__ import annotations
@@ -109,3 +111,32 @@ def test_small_dimension_tables_are_broadcast(plans):
     kinds = {_short(n) for n in plans["customer_spend"]}
     assert "BroadcastHashJoinExec" in kinds
     assert "SortMergeJoinExec" not in kinds
+
+
+ONE_SCAN_PER_TABLE = [
+    "first_items",
+    "first_member_items",
+    "last_premember_items",
+    "last_premember_items_corrected",
+    "sales_with_membership",
+    "sales_with_membership_corrected",
+    "member_purchase_ranking",
+    "member_purchase_ranking_corrected",
+    "order_line_arrays",
+    "order_line_ingredients",
+]
+
+
+@pytest.mark.parametrize("name", ONE_SCAN_PER_TABLE)
+def test_each_table_is_read_once(spark, sf0001, name):
+    """After adaptive execution, no source table is scanned twice.
+
+    Jobs that list rows again after counting them read each table once; any
+    shared shuffle is reused rather than recomputed from a second scan.
+    """
+    df = JOBS[name](spark, sf0001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    tables = re.findall(r"Location: InMemoryFileIndex[^\[]*\[[^\]]*/([a-z_]+)\.parquet", plan)
+    assert tables, plan
+    assert len(tables) == len(set(tables)), sorted(tables)
