@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 CHUNK = 4096
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    """The session's shuffle partition count, or the default parallelism."""
+def _spread_partitions(df: DataFrame) -> int:
+    """Partitions for hot chunks: the shuffle partition count, at least one per core."""
     spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     try:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
     except (TypeError, ValueError):
-        return spark.sparkContext.defaultParallelism
+        return cores
 
 
 def number_units(
@@ -45,7 +46,7 @@ def number_units(
     # count keeps them apart.  Hashing the whole row with its chunk index
     # spreads the chunks of every hot row, whatever its start.
     chunks = chunks.repartition(
-        _shuffle_partitions(df), *[F.col(c) for c in chunks.columns]
+        _spread_partitions(df), *[F.col(c) for c in chunks.columns]
     )
     first = start + F.col("_chunk") * chunk + 1
     last = start + F.least((F.col("_chunk") + 1) * chunk, n)
