@@ -1,8 +1,10 @@
-"""Hot keys: expanding large counts, and one order holding a third of all lines.
+"""Hot keys: expanding large counts, and an order or a customer holding a third of all rows.
 
 The rows are made up for the test.  A brute-force expansion in Python gives the
 expected result of :func:`platewise.operators.skew.number_units`; a tiny chunk size
-sends most counts down the chunked path.
+sends most counts down the chunked path.  Hot orders and customers are checked
+against results computed in Python, and a hot order's join with the dispatch
+records against the plan adaptive execution chose.
 """
 
 from __future__ import annotations
