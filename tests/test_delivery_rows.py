@@ -242,3 +242,20 @@ def test_empty_inputs(spark, t):
     assert ingredients.order_line_ingredients(lines, t.names, t.recipes, t.toppings).count() == 0
     # A sum over no delivered pizzas is null, as in SQL.
     assert pricing.gross_revenue(lines, records, t.names).collect()[0][0] is None
+
+
+def test_topping_map_limit(spark, t):
+    from platewise.operators.ingredients import _topping_lookup
+
+    # Made-up topping table with 1,001 rows; id 2 is Cheese as in the fixture.
+    many = spark.createDataFrame(
+        [(2, "Cheese")] + [(i, f"Topping {i}") for i in range(1000, 2000)], PIZZA_TOPPINGS)
+    assert _topping_lookup(many, 1001) is not None
+    assert _topping_lookup(many, 1000) is None
+    # Both paths give the same texts for the fixture lines.
+    in_row = ingredients.order_line_ingredients(t.lines, t.names, t.recipes, many,
+                                                max_lookup_rows=1001)
+    joined = ingredients.order_line_ingredients(t.lines, t.names, t.recipes, many,
+                                                max_lookup_rows=1000)
+    assert rows(in_row) == rows(joined)
+    assert ("Meatlovers", "Cheese") in {(r[2], r[3]) for r in in_row.collect()}
