@@ -337,9 +337,11 @@ def order_line_ingredients(
     in code-point order.  Lines are numbered as in :func:`order_line_arrays`,
     so the two reports line up; every line is listed, repeats included.
 
-    A small topping table becomes an in-memory map and the text is built in
-    the row.  A large one is joined per distinct change combination instead,
-    and the result is joined back null-safely.
+    A small topping table becomes an in-memory map, and the text is built
+    once per kind of pizza in an order, after the order window, so each
+    numbering branch builds only its own rows.  A large topping table is
+    joined per distinct change combination instead, and the result is joined
+    back null-safely.
     """
     kinds = _counted_kinds(lines)
     lookup = _topping_lookup(toppings, max_lookup_rows)
