@@ -42,8 +42,8 @@ def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
 class Tables:
     """Lazy access to the tables of one folder.
 
-    Each table is read at most once per instance; dimension tables pass the
-    size check of :func:`bounded` the first time they are used.
+    Each table is read at most once per instance.  The operators decide which
+    tables to broadcast, each time after the size check of :func:`bounded`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
