@@ -5,9 +5,11 @@
 :mod:`platewise.operators.cleaning`.  An order is delivered when its record
 has no named cancellation; orders without a record are not delivered.
 
-Lines are reduced before they meet records wherever the result allows it:
-counting per order (or per order and pizza type) happens map-side, so the join
-on ``order_id`` moves one row per order instead of one per pizza.
+Lines are counted per order (or per order and pizza type) map-side wherever
+the result allows it.  Where the delivered check is a semi-join on
+``order_id``, the optimizer may move it below that count to filter lines
+early; when the records are too large to broadcast, adaptive execution then
+splits the partition of an order that holds a large share of the lines.
 """
 
 from __future__ import annotations
