@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm import lm_scoring as lm
-from platewise.llm import quality, simhash
+from platewise.llm import decontamination, language, licenses, quality, simhash
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -40,3 +40,30 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     documents = _read(spark, folder, "documents").select("doc_id", "text")
     judged = quality.judge(documents, _read(spark, folder, "labels"))
     return judged.select("doc_id", "quality.*")
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of the labelled ones."""
+    predicted = language.predict(_read(spark, folder, "documents"), ~_held_out(3))
+    return predicted.select("doc_id", (~F.col("is_training")).alias("held_out"), "lang_pred", "score")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The license phrases and notices in every document."""
+    return licenses.scan(_read(spark, folder, "documents"))
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document belong to passages of benchmark items."""
+    found = decontamination.find_benchmarks(
+        _read(spark, folder, "documents"), _read(spark, folder, "benchmark"), keep=["doc_id"]
+    )
+    n_hit = F.size("marked").cast("long")
+    return found.withColumn("marked", F.coalesce("marked", F.array().cast("array<long>"))).select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
