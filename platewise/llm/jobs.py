@@ -5,11 +5,13 @@ A table named ``t`` lies at ``<folder>/t.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm import lm_scoring as lm
-from platewise.llm import decontamination, language, licenses, quality, simhash
+from platewise.llm import decontamination, language, licenses, packing, quality, simhash
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -67,3 +69,13 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2048 tokens.
+
+    ``tokenizers`` is the folder of vocabulary files, by default the one that
+    TOKENIZER_DIR names.
+    """
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_texts(_read(spark, folder, "documents"), vocabulary, with_ids=False)
