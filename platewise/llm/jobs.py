@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm import lm_scoring as lm
-from platewise.llm import decontamination, language, licenses, packing, quality, simhash
+from platewise.llm import decontamination, language, licenses, line_dedup, packing, quality, simhash
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -79,3 +79,9 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
     """
     vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_texts(_read(spark, folder, "documents"), vocabulary, with_ids=False)
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus."""
+    documents = _read(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(documents)
