@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm import lm_scoring as lm
-from platewise.llm import decontamination, language, licenses, line_dedup, packing, quality, simhash
+from platewise.llm import decontamination, language, licenses, line_dedup, packing, quality, simhash, substrings
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -85,3 +85,8 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus."""
     documents = _read(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(documents)
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    return substrings.remove_repeats(_read(spark, folder, "documents")).drop("kept")
