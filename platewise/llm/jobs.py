@@ -11,7 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm import lm_scoring as lm
-from platewise.llm import decontamination, language, licenses, line_dedup, packing, quality, simhash, substrings
+from platewise.llm import (
+    decontamination,
+    language,
+    licenses,
+    line_dedup,
+    packing,
+    passages,
+    quality,
+    simhash,
+    substrings,
+)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -90,3 +100,8 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur more than once."""
     return substrings.remove_repeats(_read(spark, folder, "documents")).drop("kept")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that nearly repeat in another document."""
+    return passages.near_passages(_read(spark, folder, "documents"))

@@ -129,7 +129,7 @@ def _edge_strings(documents: DataFrame, edges: DataFrame, length: int) -> DataFr
             })
 
     spans = edges.groupBy("row").agg(F.collect_list(F.struct("first", "last", "alone")).alias("spans"))
-    texts = documents.select("row", "text").join(spans, "row").dropDuplicates(["row"])
+    texts = documents.join(spans, "row")  # the same shuffle of the texts serves the removal
     return texts.mapInArrow(cut, "row long, start long, name long, alone boolean")
 
 
@@ -141,7 +141,7 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     again = anchors.join(stretches.where("n > 1").select("name", "around"), ["name", "around"]).select("row", "first", "last")
     mixed = stretches.groupBy("name").agg(F.count("*").alias("kinds")).where("kinds > 1").select("name")
     edges = stretches.join(mixed, "name").select("one.*", (F.col("n") == 1).alias("alone"))
-    strings = store_and_read(_edge_strings(documents, edges, length), name="edge-strings")
+    strings = _edge_strings(documents, edges, length)
     shared = strings.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     found = strings.where("alone").join(shared, "name").select("row", F.col("start").alias("first"), F.col("start").alias("last"))
     return again.union(found).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
