@@ -5,10 +5,10 @@ Doubling names the string of ``2 n`` bytes at a position by the pair of names of
 equal strings get equal names in every task without sorting all positions.
 
 Most positions are settled by few rows.  Every string of ``length`` bytes has an
-anchor: the place of the smallest 256-byte name inside it.  Neighbouring strings
+anchor: the place of the smallest 200-byte name inside it.  Neighbouring strings
 share an anchor, and equal strings have equal anchors, so:
 
-1. an anchor whose 256-byte name is unique ends the search for all its strings;
+1. an anchor whose 200-byte name is unique ends the search for all its strings;
 2. if the whole stretch of strings around an anchor occurs again, all of them do;
 3. only where the same anchor stands in different surroundings, at the edges of
    repeats, are the strings compared one position at a time.
@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +32,7 @@ from pyspark.sql import types as T
 from platewise.llm.blocks import Block, text_blocks
 from platewise.sources.store import store_and_read
 
-ANCHOR = 256
+ANCHOR = 200
 _PRIMES = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -52,16 +53,13 @@ def _names(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """
     padded = np.concatenate([data, np.zeros(length + 8, np.uint8)])
     octets = np.ndarray((len(padded) - 7,), "<u8", padded, strides=(1,))
-    names, size = _pair(octets, octets), 8
-    short = names
-    while 2 * size <= length:
-        names = _pair(names[:-size], names[size:])
-        size *= 2
-        if size == ANCHOR:
-            short = names
-    if size < length:
-        names = _pair(names[: size - length], names[length - size :])
-    return short[: len(data)], names[: len(data)]
+    names, size, found = _pair(octets, octets), 8, []
+    for wanted in (ANCHOR, length):
+        while 2 * size <= wanted:
+            names = _pair(names[:-size], names[size:])
+            size *= 2
+        found.append(_pair(names[: len(data)], names[wanted - size :][: len(data)]))
+    return found[0], found[1]
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -113,7 +111,7 @@ def _edge_strings(documents: DataFrame, edges: DataFrame, length: int) -> DataFr
     """``row``, ``start``, ``name`` and ``alone`` of each string in the stretches of ``edges``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, size=4 << 20):
+        for block in text_blocks(_unpack(batches), size=4 << 20):
             _, names = _names(block.data, length)
             spans = block.column("spans")
             row = np.repeat(np.arange(len(block)), np.diff(spans.offsets.to_numpy()))
@@ -133,20 +131,44 @@ def _edge_strings(documents: DataFrame, edges: DataFrame, length: int) -> DataFr
     return texts.mapInArrow(cut, "row long, start long, name long, alone boolean")
 
 
-def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
+def repeated_spans(documents: DataFrame, packed: DataFrame, length: int) -> DataFrame:
     """``row`` and ``spans``: the first and last start of strings that occur again."""
-    anchors = store_and_read(find_anchors(documents, length), name="anchors")
-    stretches = anchors.groupBy("name", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one"))
-    stretches = store_and_read(stretches, name="stretches")
-    again = anchors.join(stretches.where("n > 1").select("name", "around"), ["name", "around"]).select("row", "first", "last")
+    anchors = find_anchors(documents, length)
+    one = F.min(F.struct("row", "first", "last")).alias("one")
+    stretches = anchors.groupBy("around").agg(F.count("*").alias("n"), F.min("name").alias("name"), one)
+    repeated = stretches.where("n > 1").select("around")
+    again = anchors.drop("name").join(repeated, "around").select("row", "first", "last")
     mixed = stretches.groupBy("name").agg(F.count("*").alias("kinds")).where("kinds > 1").select("name")
     edges = stretches.join(mixed, "name").select("one.*", (F.col("n") == 1).alias("alone"))
-    strings = _edge_strings(documents, edges, length)
+    strings = _edge_strings(packed, store_and_read(edges, name="edges"), length)
     shared = strings.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     found = strings.where("alone").join(shared, "name").select("row", F.col("start").alias("first"), F.col("start").alias("last"))
     return again.union(found).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
+def _pack(documents: DataFrame) -> DataFrame:
+    """Compress the texts, which are shuffled once, to spare the disks."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            texts = [compress((t or "").encode()) for t in batch.column(2).to_pylist()]
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.binary())], ["doc_id", "row", "text"])
+
+    schema = T.StructType([documents.schema["doc_id"]]).add("row", "long").add("text", "binary")
+    return documents.select("doc_id", "row", "text").mapInArrow(pack, schema)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        at = batch.schema.get_field_index("text")
+        for first in range(0, batch.num_rows, 1000):
+            part = batch.slice(first, 1000)
+            texts = pa.array(map(decompress, part.column(at).to_pylist()), pa.large_binary())
+            yield part.set_column(at, "text", texts)
+
+
 def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     """Every row with the bytes that no repeated string of ``length`` bytes covers.
 
@@ -156,7 +178,7 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     documents = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(_unpack(batches)):
             edge = np.zeros(len(block.data) + 1, np.int64)
             spans = block.column("spans").fill_null([])
             row = np.repeat(np.arange(len(block)), np.diff(spans.offsets.to_numpy()))
@@ -179,6 +201,7 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
                 "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept],
             })
 
-    marked = documents.join(repeated_spans(documents, length), "row", "left")
+    packed = _pack(documents)
+    marked = packed.join(repeated_spans(documents, packed, length), "row", "left")
     schema = T.StructType([documents.schema["doc_id"]]).add("n_bytes", "long").add("n_removed", "long")
     return marked.mapInArrow(remove, schema.add("n_spans", "long").add("kept", "binary").add("kept_sha256", "string"))
