@@ -60,11 +60,11 @@ def milli(col: str) -> str:
 
 
 def speed_units(distance: str, duration: str) -> str:
-    """Distance over duration in truncated units of 1e-18 km/min."""
+    """Distance over duration in units of 1e-18 km/min, rounded up."""
     num = f"({milli(distance)} * CAST(1000000000000000 AS HUGEINT))"
     return (
         f"(CASE WHEN {distance} IS NOT NULL AND {duration} IS NOT NULL AND {duration} <> 0 "
-        f"THEN sign({num}) * sign({duration}) * (abs({num}) // abs(CAST({duration} AS HUGEINT))) END)"
+        f"THEN sign({num}) * sign({duration}) * ((abs({num}) + abs({duration}) - 1) // abs(CAST({duration} AS HUGEINT))) END)"
     )
 
 

@@ -36,13 +36,15 @@ SPEED_SCALE = 18
 
 
 def speed_units(distance_km: Column, duration_min: Column) -> Column:
-    """Distance over duration in units of 1e-18 km/min, truncated.
+    """Distance over duration in units of 1e-18 km/min, rounded up.
+
+    Rounding up keeps a mean that is exactly half a cent from falling below it.
 
     Null when either side is null or the duration is 0.
     """
     ok = distance_km.isNotNull() & duration_min.isNotNull() & (duration_min != 0)
     numerator = scaled_units(distance_km, 3) * (10 ** (SPEED_SCALE - 3))
-    return F.when(ok, exact_quotient(numerator, duration_min))
+    return F.when(ok, exact_quotient(numerator + duration_min - 1, duration_min))
 
 
 def rounded_speed(distance_km: Column, duration_min: Column) -> Column:
@@ -157,6 +159,24 @@ def avg_runner_speed(records: DataFrame) -> DataFrame:
     return records.groupBy("runner_id").agg(mean_speed(units).alias("avg_speed"))
 
 
+def runner_weekly_activity(records: DataFrame) -> DataFrame:
+    """Deliveries, kilometres and minutes per courier, year and seven-day block.
+
+    ``records`` should be the corrected records.  Blocks count from 1 January of
+    the pickup's year; a delivery without a readable pickup time has neither
+    year nor week.
+    """
+    pickup = pickup_timestamp(F.col("pickup_time"))
+    trips = delivered_records(records).select(
+        "runner_id", F.year(pickup).alias("year"), week_block(pickup).alias("week"), "distance_km", "duration_min"
+    )
+    return trips.groupBy("runner_id", "year", "week").agg(
+        F.count("*").alias("deliveries"),
+        F.coalesce(F.sum("distance_km"), F.lit(0)).cast("decimal(22,3)").alias("distance_km"),
+        F.coalesce(F.sum("duration_min"), F.lit(0)).cast("bigint").alias("minutes"),
+    )
+
+
 def runner_delivery_rate(records: DataFrame, corrected: bool = False) -> DataFrame:
     """Per courier, ``delivered_percent`` as originally computed or corrected.
 

@@ -1,9 +1,7 @@
 """Ingredient analytics: recipes, extras, exclusions and order-line labels.
 
 Topping ids are parsed from text with :func:`platewise.functions.text.id_list`
-(split at commas, trimmed, non-numeric pieces dropped).  The recipe and
-topping tables are small dimensions; they are broadcast, or turned into an
-in-memory lookup, only after a size check, with a shuffle-based path beyond it.
+(split at commas, trimmed, non-numeric pieces dropped).
 """
 
 from __future__ import annotations
@@ -16,13 +14,6 @@ from pyspark.sql import functions as F
 from platewise.functions import text
 from platewise.operators.orders import delivered_lines
 from platewise.operators.skew import number_units
-from platewise.sources.tables import bounded
-
-# Largest topping table turned into an in-memory id -> name map.  Spark looks
-# keys up in a literal map by a linear search and ships the map with every
-# task, so the map is kept far smaller than a broadcast table.
-LOOKUP_MAX_ROWS = 1_000
-
 
 def _names_in_id_order(pairs: Column) -> Column:
     """``array<struct<topping_id, topping_name>>`` to names by ascending id."""
@@ -36,10 +27,10 @@ def standard_ingredients(recipes: DataFrame, names: DataFrame, toppings: DataFra
     twice appears twice.
     """
     ids = (
-        recipes.join(bounded(names), "pizza_id")
+        recipes.join(names, "pizza_id")
         .select("pizza_name", F.explode(text.id_list(F.col("toppings"))).alias("topping_id"))
     )
-    named = ids.join(bounded(toppings), "topping_id")
+    named = ids.join(toppings, "topping_id")
     return named.groupBy("pizza_name").agg(
         _names_in_id_order(F.collect_list(F.struct("topping_id", "topping_name"))).alias(
             "ingredients"
@@ -55,7 +46,7 @@ def top_toppings(lines: DataFrame, toppings: DataFrame, column: str, k: int = 1)
     ids = lines.select(F.explode(text.id_list(F.col(column))).alias("topping_id"))
     per_id = ids.groupBy("topping_id").agg(F.count("*").alias("n"))
     counts = (
-        per_id.join(bounded(toppings), "topping_id")
+        per_id.join(toppings, "topping_id")
         .groupBy("topping_name")
         .agg(F.sum("n").cast("bigint").alias("count"))
     )
@@ -126,7 +117,7 @@ def order_line_arrays(lines: DataFrame) -> DataFrame:
 
 def order_line_labels(lines: DataFrame, names: DataFrame) -> DataFrame:
     """The draft label: pizza name plus bare ' - Exclude ' / ' - Extra ' markers."""
-    labelled = lines.join(bounded(names), "pizza_id")
+    labelled = lines.join(names, "pizza_id")
     return labelled.select(
         "order_id",
         F.concat_ws(
@@ -148,25 +139,6 @@ def _label(name: Column, exclude: Column, extra: Column,
     )
 
 
-def _topping_lookup(toppings: DataFrame, max_rows: int) -> Column | None:
-    """The topping table as an in-memory id -> name map, if it is small."""
-    rows = toppings.select("topping_id", "topping_name").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    if not rows:
-        return F.create_map().cast("map<bigint,string>")
-    entries = []
-    for r in rows:
-        entries += [F.lit(r["topping_id"]).cast("bigint"), F.lit(r["topping_name"])]
-    return F.create_map(*entries)
-
-
-def _names_of(ids_text: Column, lookup: Column) -> Column:
-    ids = F.array_sort(text.id_list(ids_text))
-    names = F.filter(F.transform(ids, lambda i: F.element_at(lookup, i)), lambda n: n.isNotNull())
-    return F.array_join(names, ", ")
-
-
 def _list_labels(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     """Topping-name text for every distinct change list of ``lines``."""
     texts = (
@@ -188,51 +160,65 @@ def _list_labels(lines: DataFrame, toppings: DataFrame) -> DataFrame:
 
 
 def order_line_labels_corrected(
-    lines: DataFrame, names: DataFrame, toppings: DataFrame, max_lookup_rows: int = LOOKUP_MAX_ROWS
+    lines: DataFrame, names: DataFrame, toppings: DataFrame
 ) -> DataFrame:
     """Label per pizza: type, then ' - Exclude ' and ' - Extra ' with topping names.
 
     For example 'Meatlovers - Exclude Cheese - Extra Bacon, Olives'.  Names
-    are in ascending id, repeats kept, unknown ids left out.  A small topping
-    table becomes an in-memory map, so labelling is a single projection;
-    a large one is joined per distinct change list instead.
+    are in ascending id, repeats kept, unknown ids left out.  Each distinct
+    change list is named once and joined back to the lines.
     """
-    labelled = lines.join(bounded(names), "pizza_id")
-    lookup = _topping_lookup(toppings, max_lookup_rows)
-    exclusions, extras = F.col("exclusions"), F.col("extras")
-    if lookup is not None:
-        item = _label(
-            F.col("pizza_name"), _names_of(exclusions, lookup), _names_of(extras, lookup),
-            exclusions, extras,
-        )
-        return labelled.select("order_id", item.alias("order_item"))
+    labelled = lines.join(names, "pizza_id")
     dictionary = _list_labels(lines, toppings)
     exc = dictionary.select(F.col("list").alias("exclusions"), F.col("names").alias("exc"))
     ext = dictionary.select(F.col("list").alias("extras"), F.col("names").alias("ext"))
     joined = labelled.join(exc, "exclusions", "left").join(ext, "extras", "left")
-    item = _label(F.col("pizza_name"), F.col("exc"), F.col("ext"), exclusions, extras)
+    item = _label(F.col("pizza_name"), F.col("exc"), F.col("ext"), F.col("exclusions"), F.col("extras"))
     return joined.select("order_id", item.alias("order_item"))
 
 
 def topping_usage_delivered(
     lines: DataFrame, records: DataFrame, recipes: DataFrame, toppings: DataFrame
 ) -> DataFrame:
-    """How often each topping went into delivered pizzas.
+    """How often each topping went into delivered pizzas of known recipes.
 
-    Per pizza, a topping is used as often as its recipe lists it minus the
-    times it was excluded (never below zero), plus the times it was added as
-    an extra.  Identical pizzas are counted once and weighted, so the explode
-    runs over distinct kinds of pizza only.
+    Per pizza, every recipe entry counts unless its topping is excluded, and
+    every extra counts.  Identical pizzas are counted once and weighted, so the
+    explode runs over distinct kinds of pizza only.
     """
     kinds = delivered_lines(lines, records).groupBy("pizza_id", "exclusions", "extras").agg(
         F.count("*").alias("n")
     )
-    kinds = kinds.join(bounded(recipes), "pizza_id", "left")
-    per_kind = _topping_counts(kinds, ["pizza_id", "exclusions", "extras", "n"])
-    used = F.col("uses") * F.col("n")
-    totals = per_kind.groupBy("topping_id").agg(F.sum(used).cast("bigint").alias("times_used"))
-    return totals.join(bounded(toppings), "topping_id").select(
-        "topping_id", "topping_name", "times_used"
+    excluded = _ids(F.col("exclusions"))
+    parsed = kinds.join(recipes, "pizza_id").select(
+        "n",
+        _ids(F.col("toppings")).alias("recipe"),
+        excluded.alias("excluded"),
+        _ids(F.col("extras")).alias("extra"),
+    )
+    kept = F.filter("recipe", lambda i: ~F.array_contains("excluded", i))
+    used = parsed.select("n", F.explode(F.concat(kept, F.col("extra"))).alias("topping_id"))
+    totals = used.groupBy("topping_id").agg(F.sum("n").cast("bigint").alias("times_used"))
+    return totals.join(toppings, "topping_id").select("topping_id", "topping_name", "times_used")
+
+
+def topping_usage_ranked(
+    lines: DataFrame, records: DataFrame, recipes: DataFrame, toppings: DataFrame
+) -> DataFrame:
+    """All toppings by use in delivered pizzas, most used first; equal use shares a rank."""
+    used = topping_usage_delivered(lines, records, recipes, toppings).select("topping_id", "times_used")
+    times = F.coalesce("times_used", F.lit(0)).cast("bigint")
+    every = toppings.join(used.distinct(), "topping_id", "left").withColumn("times_used", times)
+    counts = every.select(F.sort_array(F.collect_set("times_used"), asc=False)).scalar()
+    return (
+        every.select("topping_id", "topping_name", "times_used", counts.alias("counts"))
+        .select(
+            F.array_position("counts", F.col("times_used")).cast("bigint").alias("rank"),
+            "topping_id",
+            "topping_name",
+            "times_used",
+        )
+        .orderBy("rank", "topping_name", "topping_id")
     )
 
 
@@ -282,39 +268,13 @@ def _in_name_order(pairs: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(pairs), lambda p: p["item"]), ", ")
 
 
-def _per_topping_uses(lookup: Column) -> Column:
-    """Per topping of a row's ``_r``/``_x``/``_e`` id arrays, its name and uses.
-
-    The arrays must already be columns of the row, so that each is parsed
-    once rather than once per use inside the lambdas.
-    """
-    r, x, e = F.col("_r"), F.col("_x"), F.col("_e")
-
-    def times(arr: Column, i: Column) -> Column:
-        return F.size(F.filter(arr, lambda v: v == i))
-
-    return F.transform(
-        F.array_distinct(F.concat(r, e)),
-        lambda i: F.struct(
-            F.element_at(lookup, i).alias("name"),
-            (F.greatest(times(r, i) - times(x, i), F.lit(0)) + times(e, i)).alias("uses"),
-        ),
-    )
-
-
-def _ingredient_text(uses: Column) -> Column:
-    """``array<struct<name, uses>>`` to the ingredient text, unknown and unused left out."""
-    kept = F.filter(uses, lambda p: p["name"].isNotNull() & (p["uses"] > 0))
-    return _in_name_order(F.transform(
-        kept, lambda p: F.struct(p["name"].alias("name"),
-                                 _ingredient_item(p["name"], p["uses"]).alias("item"))))
-
-
 def _ingredient_dictionary(kinds: DataFrame, recipes: DataFrame,
                            toppings: DataFrame) -> DataFrame:
     """Ingredient text per distinct (pizza_id, exclusions, extras)."""
     keys = ["pizza_id", "exclusions", "extras"]
-    combos = kinds.select(*keys).distinct().join(bounded(recipes), "pizza_id", "left")
+    # Keeping the count lets Spark reuse the shuffle that counted the kinds.
+    distinct = kinds.groupBy(*keys).agg(F.max("n").alias("n")).where("n > 0")
+    combos = distinct.join(recipes, "pizza_id", "left")
     counts = _topping_counts(combos, keys).where(F.col("uses") > 0)
     named = counts.join(toppings.select("topping_id", "topping_name"), "topping_id")
     item = _ingredient_item(F.col("topping_name"), F.col("uses"))
@@ -326,55 +286,31 @@ def _ingredient_dictionary(kinds: DataFrame, recipes: DataFrame,
 
 
 def order_line_ingredients(
-    lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame,
-    max_lookup_rows: int = LOOKUP_MAX_ROWS,
+    lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame
 ) -> DataFrame:
     """Each ordered pizza's ingredients, alphabetically, with '2x' for doubles.
 
-    A topping counts as in :func:`topping_usage_delivered`: recipe minus
-    exclusions (never below zero) plus extras.  Toppings used twice or more
-    are written '2xBacon'; unused and unknown ones are left out.  Names sort
-    in code-point order.  Lines are numbered as in :func:`order_line_arrays`,
-    so the two reports line up; every line is listed, repeats included.
-
-    A small topping table becomes an in-memory map, and the text is built
-    once per kind of pizza in an order, after the order window, so each
-    numbering branch builds only its own rows.  A large topping table is
-    joined per distinct change combination instead, and the result is joined
-    back null-safely.
+    A topping counts as often as the recipe lists it minus its exclusions
+    (never below zero) plus its extras.  Toppings used twice or more are
+    written '2xBacon'; unused and unknown ones are left out.  Names sort in
+    code-point order.  Lines are numbered as in :func:`order_line_arrays`, so
+    the two reports line up; every line is listed, repeats included.
+
+    The text is built once per distinct pizza and change lists, and joined
+    back to the counted kinds null-safely.
     """
     kinds = _counted_kinds(lines)
-    lookup = _topping_lookup(toppings, max_lookup_rows)
-    if lookup is not None:
-        # Recipes are parsed once, on the small side of the broadcast join.
-        parsed = recipes.select("pizza_id", _ids(F.col("toppings")).alias("_r"))
-        with_recipe = kinds.join(bounded(parsed), "pizza_id", "left")
-
-        def add_text(df: DataFrame) -> DataFrame:
-            keep = [c for c in df.columns if c != "_r"]
-            arrays = df.select(
-                *keep,
-                F.coalesce(F.col("_r"), F.array().cast("array<bigint>")).alias("_r"),
-                _ids(F.col("exclusions")).alias("_x"),
-                _ids(F.col("extras")).alias("_e"),
-            )
-            counted = arrays.select(*keep, _per_topping_uses(lookup).alias("_u"))
-            return counted.select(*keep, _ingredient_text(F.col("_u")).alias("ingredients"))
-
-        numbered = _numbered_lines(with_recipe, add_text)
-    else:
-        dictionary = _ingredient_dictionary(kinds, recipes, toppings).select(
-            F.col("pizza_id").alias("_p"), F.col("exclusions").alias("_x"),
-            F.col("extras").alias("_e"), "ingredients",
-        )
-        same = (
-            kinds.pizza_id.eqNullSafe(dictionary._p)
-            & kinds.exclusions.eqNullSafe(dictionary._x)
-            & kinds.extras.eqNullSafe(dictionary._e)
-        )
-        texts = kinds.join(dictionary, same, "left").select(
-            *kinds.columns, F.coalesce("ingredients", F.lit("")).alias("ingredients")
-        )
-        numbered = _numbered_lines(texts)
-    numbered = numbered.join(bounded(names), "pizza_id", "left")
+    dictionary = _ingredient_dictionary(kinds, recipes, toppings).select(
+        F.col("pizza_id").alias("_p"), F.col("exclusions").alias("_x"),
+        F.col("extras").alias("_e"), "ingredients",
+    )
+    same = (
+        kinds.pizza_id.eqNullSafe(dictionary._p)
+        & kinds.exclusions.eqNullSafe(dictionary._x)
+        & kinds.extras.eqNullSafe(dictionary._e)
+    )
+    texts = kinds.join(dictionary, same, "left").select(
+        *kinds.columns, F.coalesce("ingredients", F.lit("")).alias("ingredients")
+    )
+    numbered = _numbered_lines(texts).join(names, "pizza_id", "left")
     return numbered.select("order_id", "pizza_number_in_order", "pizza_name", "ingredients")

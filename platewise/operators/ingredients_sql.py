@@ -67,24 +67,6 @@ SELECT l.order_id,
            AS order_item
 FROM clean_lines l JOIN pizza_names n ON l.pizza_id = n.pizza_id"""
 
-# Topping use over delivered pizzas: recipe minus exclusions (not below 0) plus extras.
-TOPPING_USAGE_DELIVERED = f"""WITH {CLEAN_LINES_CTE}, {CLEAN_RECORDS_CTE}, {DELIVERED_CTE},
-numbered AS (SELECT ROW_NUMBER() OVER () AS line, d.*, r.toppings
-             FROM delivered d LEFT JOIN pizza_recipes r ON d.pizza_id = r.pizza_id),
-uses AS (
-    SELECT line, UNNEST({id_list('toppings')}) AS id, 'recipe' AS src FROM numbered
-    UNION ALL SELECT line, UNNEST({id_list('exclusions')}), 'exclude' FROM numbered
-    UNION ALL SELECT line, UNNEST({id_list('extras')}), 'extra' FROM numbered),
-per_line AS (
-    SELECT line, id,
-           COUNT(*) FILTER (WHERE src = 'recipe') AS r,
-           COUNT(*) FILTER (WHERE src = 'exclude') AS x,
-           COUNT(*) FILTER (WHERE src = 'extra') AS e
-    FROM uses GROUP BY line, id)
-SELECT t.topping_id, t.topping_name, CAST(SUM(greatest(r - x, 0) + e) AS BIGINT) AS times_used
-FROM per_line p JOIN pizza_toppings t ON t.topping_id = p.id
-GROUP BY t.topping_id, t.topping_name"""
-
 # Ingredients of each ordered pizza in name order, '2x' for doubled toppings.
 ORDER_LINE_INGREDIENTS = f"""WITH {CLEAN_LINES_CTE},
 numbered AS (

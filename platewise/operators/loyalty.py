@@ -9,8 +9,7 @@ nothing here sorts or windows raw lines by customer.  Lines are first reduced
 by a partial (map-side) aggregation to one row per customer and day, or per
 customer, day, item and price, which bounds every later window over a customer
 to its days times the menu.  Jobs that list sale rows work on the counted rows
-and expand them only at the end, so the sales are read once and never
-shuffled whole.  The menu is broadcast only after its size check.
+and expand them only at the end.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.operators.skew import number_units
-from platewise.sources.tables import bounded
 
 POINTS = "decimal(38,2)"
 
@@ -32,7 +30,7 @@ def priced_sales(sales: DataFrame, menu: DataFrame) -> DataFrame:
 
     Rows with a null or unknown product_id drop out; repeats are kept.
     """
-    return sales.join(bounded(menu), "product_id").select(
+    return sales.join(menu, "product_id").select(
         "customer_id", "order_date", "product_id", "product_name", "price"
     )
 
@@ -44,9 +42,8 @@ def _joined_members(members: DataFrame) -> DataFrame:
 
 def _rate(product_name: Column, bonus_product: str, rate: int, multiplier: int) -> Column:
     """Points per dollar: ``rate``, times ``multiplier`` for the bonus item."""
-    return F.when(product_name == F.lit(bonus_product), F.lit(rate * multiplier)).when(
-        product_name != F.lit(bonus_product), F.lit(rate)
-    )
+    is_bonus = product_name.eqNullSafe(F.lit(bonus_product))
+    return F.when(is_bonus, F.lit(rate * multiplier)).otherwise(F.lit(rate))
 
 
 def customer_spend(sales: DataFrame, menu: DataFrame) -> DataFrame:
@@ -61,7 +58,7 @@ def customer_spend(sales: DataFrame, menu: DataFrame) -> DataFrame:
 def visit_days(sales: DataFrame) -> DataFrame:
     """Distinct purchase days per customer, over all till lines."""
     days = sales.select("customer_id", "order_date").distinct()
-    return days.groupBy("customer_id").agg(F.count("*").alias("visit_days"))
+    return days.groupBy("customer_id").agg(F.count("order_date").alias("visit_days"))
 
 
 def approx_visit_days(sales: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -101,7 +98,7 @@ def item_purchase_counts(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Purchases per item name; ids that share a name count together."""
     per_product = sales.groupBy("product_id").agg(F.count("*").alias("n"))
     return (
-        per_product.join(bounded(menu), "product_id")
+        per_product.join(menu, "product_id")
         .groupBy("product_name")
         .agg(F.sum("n").alias("times_purchased"))
     )
@@ -261,7 +258,7 @@ def promo_points(
     corrected, the base rate on everything else too.
     """
     cutoff = F.lit(cutoff).cast("date") if isinstance(cutoff, str) else F.lit(cutoff)
-    is_bonus = F.col("product_name") == F.lit(bonus_product)
+    is_bonus = F.col("product_name").eqNullSafe(F.lit(bonus_product))
     priced = priced_sales(sales, menu).where(F.col("order_date") < cutoff)
     # Everything the points depend on, reduced per customer before the join.
     keys = ["customer_id", "order_date", "price", "is_bonus"]
@@ -303,7 +300,7 @@ def monthly_member_points(
     Every purchase scores: ``rate * multiplier`` per dollar in the first
     ``window_days`` days from joining or for the bonus item, else ``rate``.
     """
-    is_bonus = F.col("product_name") == F.lit(bonus_product)
+    is_bonus = F.col("product_name").eqNullSafe(F.lit(bonus_product))
     daily = (
         priced_sales(sales, menu)
         .groupBy("customer_id", "order_date", is_bonus.alias("is_bonus"))
@@ -320,6 +317,28 @@ def monthly_member_points(
     ).agg(F.sum(F.col("spent") * per_unit).cast(POINTS).alias("points"))
 
 
+def member_tier_report(
+    sales: DataFrame,
+    menu: DataFrame,
+    members: DataFrame,
+    tiers: tuple[tuple[str, int], ...] = (("Gold", 5000), ("Silver", 1000)),
+    lowest: str = "Bronze",
+) -> DataFrame:
+    """Every member's points over the whole history and the card tier they reach.
+
+    ``tiers`` lists each tier with the points it starts at, highest first.
+    Members who never bought have no points and the lowest tier.
+    """
+    monthly = monthly_member_points(sales, menu, members)
+    earned = monthly.groupBy("customer_id").agg(F.sum("points").alias("points"))
+    points = F.coalesce("points", F.lit(0)).cast(POINTS)
+    tier = F.lit(lowest)
+    for name, start in reversed(tiers):
+        tier = F.when(points >= start, name).otherwise(tier)
+    report = members.select("customer_id").join(earned, "customer_id", "left")
+    return report.select("customer_id", points.alias("points"), tier.alias("tier"))
+
+
 def sales_with_membership(
     sales: DataFrame, menu: DataFrame, members: DataFrame, corrected: bool = False
 ) -> DataFrame:
@@ -328,20 +347,18 @@ def sales_with_membership(
     The flag is 'Y' when the customer has a join date at all (default) or,
     with ``corrected``, when they had joined on or before the sale date.
     """
-    joined = _sale_counts(sales, menu).join(_joined_members(members), "customer_id", "left")
+    joined = priced_sales(sales, menu).join(_joined_members(members), "customer_id", "left")
     if corrected:
         is_member = F.col("join_date") <= F.col("order_date")
     else:
         is_member = F.col("join_date").isNotNull()
-    flagged = joined.select(
+    return joined.select(
         "customer_id",
         "order_date",
         "product_name",
         "price",
         F.when(is_member, "Y").otherwise("N").alias("member"),
-        "n",
     )
-    return _expand(flagged)
 
 
 def member_purchase_ranking(
@@ -355,7 +372,8 @@ def member_purchase_ranking(
     """
     joined = _sale_counts(sales, menu).join(_joined_members(members), "customer_id", "left")
     joined_yet = F.col("join_date") <= F.col("order_date")
-    counted = F.when(joined_yet, F.col("n")).otherwise(0) if corrected else F.col("n")
+    counts_as_earlier = joined_yet if corrected else F.col("order_date").isNotNull()
+    counted = F.when(counts_as_earlier, F.col("n")).otherwise(0)
     # Counted rows of a customer are at most its days times the menu.  The
     # frame holds every row of a strictly earlier day.
     earlier = (
@@ -389,7 +407,7 @@ def customer_loyalty_summary(
     Customers come from the till lines and from members; guests with no
     customer id are left out.
     """
-    priced = sales.join(bounded(menu), "product_id", "left")
+    priced = sales.join(menu, "product_id", "left")
     points = F.col("price") * _rate(F.col("product_name"), bonus_product, rate, multiplier)
     daily = (
         priced.where(F.col("customer_id").isNotNull())

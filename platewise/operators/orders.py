@@ -5,11 +5,9 @@
 :mod:`platewise.operators.cleaning`.  An order is delivered when its record
 has no named cancellation; orders without a record are not delivered.
 
-Lines are counted per order (or per order and pizza type) map-side wherever
-the result allows it.  Where the delivered check is a semi-join on
-``order_id``, the optimizer may move it below that count to filter lines
-early; when the records are too large to broadcast, adaptive execution then
-splits the partition of an order that holds a large share of the lines.
+The delivered check is a semi-join on ``order_id`` with no grouping by order
+right after it, so adaptive execution can split the partition of an order that
+holds a large share of the lines.
 """
 
 from __future__ import annotations
@@ -19,7 +17,6 @@ from pyspark.sql import functions as F
 
 from platewise.functions.timeparts import weekday_sunday0
 from platewise.operators.cleaning import delivered_records
-from platewise.sources.tables import bounded
 
 
 def delivered_lines(lines: DataFrame, records: DataFrame) -> DataFrame:
@@ -61,21 +58,11 @@ def deliveries_per_runner(records: DataFrame) -> DataFrame:
     )
 
 
-def _delivered_per_order_type(lines: DataFrame, records: DataFrame) -> DataFrame:
-    """Delivered line counts per (order, customer, pizza type)."""
-    per_order = lines.groupBy("order_id", "customer_id", "pizza_id").agg(
-        F.count("*").alias("n")
-    )
-    return delivered_lines(per_order, records)
-
-
 def delivered_by_type(lines: DataFrame, records: DataFrame, names: DataFrame) -> DataFrame:
     """Delivered pizzas per type name; unknown pizza ids drop out."""
-    per_type = _delivered_per_order_type(lines, records).groupBy("pizza_id").agg(
-        F.sum("n").alias("n")
-    )
+    per_type = delivered_lines(lines, records).groupBy("pizza_id").agg(F.count("*").alias("n"))
     return (
-        per_type.join(bounded(names), "pizza_id")
+        per_type.join(names, "pizza_id")
         .groupBy("pizza_name")
         .agg(F.sum("n").cast("bigint").alias("pizzas"))
     )
@@ -85,11 +72,10 @@ def delivered_by_customer_type(
     lines: DataFrame, records: DataFrame, names: DataFrame
 ) -> DataFrame:
     """Delivered pizzas per customer and type name."""
-    per_type = _delivered_per_order_type(lines, records).groupBy(
-        "customer_id", "pizza_id"
-    ).agg(F.sum("n").alias("n"))
+    delivered = delivered_lines(lines, records)
+    per_type = delivered.groupBy("customer_id", "pizza_id").agg(F.count("*").alias("n"))
     return (
-        per_type.join(bounded(names), "pizza_id")
+        per_type.join(names, "pizza_id")
         .groupBy("customer_id", "pizza_name")
         .agg(F.sum("n").cast("bigint").alias("pizzas"))
     )
@@ -97,9 +83,9 @@ def delivered_by_customer_type(
 
 def largest_delivered_order(lines: DataFrame, records: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` delivered orders with the most lines; ties by smaller order id."""
-    counts = delivered_lines(lines, records).groupBy("order_id").agg(
-        F.count("*").alias("num_pizzas_ordered")
-    )
+    # An inner join stays above the count, so a hot order arrives as one count per task.
+    counts = lines.groupBy("order_id").agg(F.count("*").alias("num_pizzas_ordered"))
+    counts = counts.join(delivered_records(records).select("order_id").distinct(), "order_id")
     return counts.orderBy(F.desc("num_pizzas_ordered"), F.asc("order_id")).limit(k)
 
 

@@ -2,7 +2,7 @@
 
 Pizza types are priced by name; every other type is unpriced.  Lines are
 counted per order and pizza type before they meet the records, and prices are
-attached to those counts from the small, size-checked ``pizza_names`` table.
+attached to those counts from ``pizza_names``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from platewise.functions.timeparts import elapsed_seconds, minute_field, pickup_
 from platewise.operators.cleaning import delivered_records
 from platewise.operators.couriers import rounded_speed
 from platewise.operators.orders import delivered_lines
-from platewise.sources.tables import bounded
 
 # Menu prices of the two priced pizza types, in dollars.
 PRICES: Mapping[str, int] = {"Meatlovers": 12, "Vegetarian": 10}
@@ -31,14 +30,14 @@ def _priced_counts(lines: DataFrame, names: DataFrame, prices: Mapping[str, int]
                    keys: tuple[str, ...] = ("order_id",)) -> DataFrame:
     """Line counts per ``keys`` and pizza type, with the type's name and price."""
     counts = lines.groupBy(*keys, "pizza_id").agg(F.count("*").alias("n"))
-    named = counts.join(bounded(names), "pizza_id")
+    named = counts.join(names, "pizza_id")
     return named.withColumn("price", price_of(F.col("pizza_name"), prices))
 
 
 def gross_revenue(lines: DataFrame, records: DataFrame, names: DataFrame,
                   prices: Mapping[str, int] = PRICES) -> DataFrame:
     """Price of every delivered pizza of a priced type, summed."""
-    priced = _priced_counts(delivered_lines(lines, records), names, prices)
+    priced = _priced_counts(delivered_lines(lines, records), names, prices, keys=())
     return priced.agg(F.sum(F.col("n") * F.col("price")).cast("bigint").alias("revenue"))
 
 
@@ -55,16 +54,16 @@ def revenue_with_extras(lines: DataFrame, records: DataFrame, names: DataFrame,
     delivered = delivered_lines(lines, records)
     if corrected:
         per_line = delivered.groupBy("pizza_id", "extras").agg(F.count("*").alias("n"))
-        named = per_line.join(bounded(names), "pizza_id")
+        named = per_line.join(names, "pizza_id")
         price = price_of(F.col("pizza_name"), prices)
-        extras = F.coalesce(F.size(text.id_list(F.col("extras"))), F.lit(0))
+        extras = F.coalesce(F.array_size(text.id_list(F.col("extras"))), F.lit(0))
         pays = F.when(price.isNotNull(), (price + extras * extra_fee) * F.col("n"))
         return named.agg(F.sum(pays).cast("bigint").alias("revenue"))
     chars = F.length(F.replace(F.col("extras"), F.lit(", "), F.lit("")))
     per_type = delivered.groupBy("pizza_id").agg(
         F.count("*").alias("n"), F.sum(chars * extra_fee).alias("fees")
     )
-    named = per_type.join(bounded(names), "pizza_id")
+    named = per_type.join(names, "pizza_id")
     per_name = named.groupBy("pizza_name").agg(
         F.sum("n").alias("n"), F.sum("fees").alias("fees")
     )
@@ -115,7 +114,7 @@ def delivery_report(ratings: DataFrame, records: DataFrame, lines: DataFrame,
     """
     to_minutes = whole_minutes if corrected else minute_field
     per_time = lines.groupBy("order_id", "customer_id", "order_time").agg(
-        F.count("pizza_id").alias("n")
+        F.count("*").alias("n")
     )
     joined = ratings.distinct().join(records, "order_id").join(per_time, "order_id")
     pickup = pickup_timestamp(F.col("pickup_time"))
@@ -139,7 +138,7 @@ def daily_delivery_summary(lines: DataFrame, records: DataFrame, names: DataFram
     counts = lines.groupBy(
         F.to_date("order_time").alias("order_date"), "order_id", "pizza_id"
     ).agg(F.count("*").alias("n"))
-    named = counts.join(bounded(names), "pizza_id", "left")
+    named = counts.join(names, "pizza_id", "left")
     price = F.coalesce(price_of(F.col("pizza_name"), prices), F.lit(0))
     per_order = named.groupBy("order_date", "order_id").agg(
         F.sum("n").alias("pizzas"),
@@ -149,7 +148,7 @@ def daily_delivery_summary(lines: DataFrame, records: DataFrame, names: DataFram
     joined = per_order.join(status, "order_id", "left")
     delivered = F.col("dispatched") & F.col("cancellation").isNull()
     return joined.groupBy("order_date").agg(
-        F.count("*").alias("orders"),
+        F.count("order_id").alias("orders"),
         F.sum("pizzas").cast("bigint").alias("pizzas"),
         F.coalesce(F.sum(F.when(delivered, F.col("pizzas"))), F.lit(0)).cast("bigint").alias(
             "delivered_pizzas"
@@ -174,7 +173,7 @@ def customer_delivery_profile(lines: DataFrame, records: DataFrame) -> DataFrame
     delivered = F.col("dispatched") & F.col("cancellation").isNull()
     known = F.col("distance_km").isNotNull()
     return joined.groupBy("customer_id").agg(
-        F.count("*").alias("orders"),
+        F.count("order_id").alias("orders"),
         F.sum("pizzas").cast("bigint").alias("pizzas"),
         F.coalesce(F.sum(F.when(delivered, F.col("pizzas"))), F.lit(0)).cast("bigint").alias(
             "delivered_pizzas"

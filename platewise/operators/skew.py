@@ -3,9 +3,9 @@
 Several jobs first collapse identical rows into (row, count) pairs, which a
 partial aggregation does cheaply even for a key that holds a large share of
 the data.  When the result must again list every unit (every pizza of an
-order, say), :func:`number_units` expands the counts.  Small counts expand in
-place; a count above ``chunk`` is first cut into chunks that are spread over
-all tasks, so no single task has to emit a hot group alone.
+order, say), :func:`number_units` expands the counts.  Counts are first cut into
+chunks that are spread over all tasks, so no single task has to emit a hot
+group alone.
 """
 
 from __future__ import annotations
@@ -34,23 +34,14 @@ def number_units(
     ``count_col`` and ``start_col`` are dropped from the result.
     """
     n, start = F.col(count_col), F.col(start_col)
-    small = df.where(n <= chunk).select(
-        "*", F.explode(F.sequence(start + 1, start + n)).alias(out_col)
-    )
-    # Cut large counts into chunks and spread them before expanding.
-    chunks = df.where(n > chunk).select(
-        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk))).alias("_chunk")
-    )
+    pieces = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk))
+    chunks = df.where(n > 0).select("*", F.explode(pieces).alias("_chunk"))
     # A chunk row is small but expands to ``chunk`` rows, so adaptive execution
     # must not merge chunk partitions by their size: an explicit partition
     # count keeps them apart.  Hashing the whole row with its chunk index
     # spreads the chunks of every hot row, whatever its start.
-    chunks = chunks.repartition(
-        _spread_partitions(df), *[F.col(c) for c in chunks.columns]
-    )
+    chunks = chunks.repartition(_spread_partitions(df), *[F.col(c) for c in chunks.columns])
     first = start + F.col("_chunk") * chunk + 1
     last = start + F.least((F.col("_chunk") + 1) * chunk, n)
-    large = chunks.select(
-        "*", F.explode(F.sequence(first, last)).alias(out_col)
-    ).drop("_chunk")
-    return small.unionByName(large).drop(count_col, start_col)
+    units = chunks.select("*", F.explode(F.sequence(first, last)).alias(out_col))
+    return units.drop("_chunk", count_col, start_col)

@@ -21,8 +21,14 @@ from platewise.operators.cleaning import (
 )
 from platewise.operators.pricing import PRICES
 from platewise.sources import schemas
-from platewise.sources.store import new_location, read_stored, store_and_read, write_table
-from platewise.sources.tables import bounded
+from platewise.sources.store import (
+    has_table,
+    new_location,
+    read_current,
+    replace_table,
+    storage_root,
+    store_and_read,
+)
 
 
 def store_clean_lines(customer_orders: DataFrame, path: str | None = None) -> DataFrame:
@@ -39,26 +45,26 @@ def store_clean_records(runner_orders: DataFrame, path: str | None = None,
 
 
 def write_ratings(ratings: DataFrame, path: str | None = None) -> DataFrame:
-    """Replace the stored ratings table with ``ratings``; return it as stored."""
+    """Replace the stored ratings table with ``ratings``; return it as stored.
+
+    The table lies at ``path``, by default at one fixed place in the shared folder.
+    """
     typed = ratings.select(F.col("order_id").cast("bigint"), F.col("rating").cast("int"))
-    return store_and_read(typed, path, "ratings")
+    return replace_table(typed, path or f"{storage_root(ratings.sparkSession)}/platewise/ratings")
 
 
 def append_rows(base: DataFrame, new_rows: DataFrame, path: str | None = None,
                 name: str = "table") -> DataFrame:
-    """Store ``base`` at ``path`` if given fresh, append ``new_rows``, read back.
+    """Append ``new_rows`` to the table at ``path`` and return the table as stored.
 
-    Rows are appended with no duplicate check: appending a row twice stores
-    it twice.
+    The table starts as ``base`` if nothing is stored at ``path`` yet.  Rows are
+    appended with no duplicate check: appending a row twice stores it twice.
     """
-    spark = base.sparkSession
-    schema = base.schema
-    if path is None:
-        path = new_location(spark, name)
-        write_table(base, path)
+    spark, schema = base.sparkSession, base.schema
+    path = path or new_location(spark, name)
+    stored = read_current(spark, path, schema) if has_table(spark, path) else base
     aligned = new_rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-    write_table(aligned, path, mode="append")
-    return read_stored(spark, path, schema)
+    return replace_table(stored.unionAll(aligned), path)
 
 
 def append_pizza_names(names: DataFrame, new_names: DataFrame,
@@ -92,7 +98,7 @@ def delivered_order_lines(lines: DataFrame, records: DataFrame, names: DataFrame
     )
     wide = (
         lines.join(trips, "order_id")
-        .join(bounded(names), "pizza_id", "left")
+        .join(names, "pizza_id", "left")
         .select(
             "order_id",
             "customer_id",

@@ -376,3 +376,17 @@ def daily_delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
 def customer_delivery_profile(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return pricing.customer_delivery_profile(_lines(t), _records(t))
+
+
+def topping_usage_ranked(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return ingredients.topping_usage_ranked(_lines(t), _records(t), t.pizza_recipes, t.pizza_toppings)
+
+
+def runner_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return couriers.runner_weekly_activity(_records(Tables(spark, folder), corrected=True))
+
+
+def member_tier_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return loyalty.member_tier_report(t.restaurant_sales, t.menu, t.members)

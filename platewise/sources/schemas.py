@@ -118,6 +118,5 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 # Dimension tables that stay small however much the business grows: a menu,
-# pizza types, their recipes and the topping list.  Joins may broadcast them,
-# but only after the row-count check in ``sources.tables.bounded``.
+# pizza types, their recipes and the topping list.
 DIMENSIONS = ("menu", "pizza_names", "pizza_recipes", "pizza_toppings")

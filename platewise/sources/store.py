@@ -9,6 +9,7 @@ no such setting gets a fresh temporary folder of its own.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,3 +57,35 @@ def store_and_read(
     path = path or new_location(spark, name)
     write_table(df, path)
     return read_stored(spark, path, df.schema)
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """The complete versions of a replaceable table, oldest first."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    found = [s.getPath() for s in files.listStatus(folder) if s.getPath().getName().startswith("version-")]
+    complete = [p for p in found if files.exists(p.suffix("/_SUCCESS"))]
+    return sorted(f"{path}/{p.getName()}" for p in complete)
+
+
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`replace_table` has stored a table at ``path``."""
+    return bool(_versions(spark, path))
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest complete version of the table at ``path``; no rows if there is none."""
+    versions = _versions(spark, path)
+    return read_stored(spark, versions[-1], schema) if versions else spark.createDataFrame([], schema)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the current version of the table at ``path`` and return it as stored.
+
+    The new version is written beside the old one and becomes current once it is
+    complete.  A failed write leaves the old table as it was, and ``df`` may
+    itself be read from it.  Old versions stay until their owner removes them.
+    """
+    return store_and_read(df, f"{path}/version-{time.time_ns():020d}")

@@ -9,15 +9,9 @@ and no schema-inference job runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from platewise.sources.schemas import SCHEMAS
 
-# Largest row count at which a dimension table is broadcast to every task.
-# Above it the join falls back to a shuffle join chosen by the optimizer.
-BROADCAST_MAX_ROWS = 100_000
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -27,23 +21,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large; in that case the table is returned as it
-    is and the optimizer plans a shuffle join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 class Tables:
     """Lazy access to the tables of one folder.
 
-    Each table is read at most once per instance.  The operators decide which
-    tables to broadcast, each time after the size check of :func:`bounded`.
+    Each table is read at most once per instance.  Whether a join broadcasts a
+    table is left to Spark, which knows its size in bytes.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -31,7 +31,7 @@ from platewise.operators.cleaning import clean_customer_orders, clean_runner_ord
 from platewise.operators.pricing import PRICES
 from platewise.sources.schemas import CLEAN_CUSTOMER_ORDERS
 from platewise.sources.store import new_location
-from platewise.sources.tables import bounded, read_table
+from platewise.sources.tables import read_table
 from platewise.streaming.epochs import epoch_writer, latest_per_key, sum_per_key
 from platewise.streaming.sources import stream_table
 
@@ -135,7 +135,7 @@ def run_delivered_revenue_by_day(spark: SparkSession, folder: str, location: str
                                  prices: Mapping[str, int] = PRICES,
                                  max_files_per_trigger: int | None = None) -> None:
     """Match arriving lines with arriving delivered records; add up per day."""
-    names = bounded(read_table(spark, folder, "pizza_names"))
+    names = read_table(spark, folder, "pizza_names")
     lines = clean_customer_orders(
         stream_table(spark, folder, "customer_orders", max_files_per_trigger)
     ).join(names, "pizza_id", "left").select(

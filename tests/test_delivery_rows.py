@@ -181,35 +181,8 @@ def test_order_line_ingredients(t):
         (3, 1): ("Vegetarian", "Cheese, Olives"),
         (4, 1): ("Meatlovers", "2xBacon, Cheese"),
     }
-    for max_lookup_rows in (100, 0):
-        got = ingredients.order_line_ingredients(
-            t.lines, t.names, t.recipes, t.toppings, max_lookup_rows=max_lookup_rows)
-        assert {(r[0], r[1]): (r[2], r[3]) for r in got.collect()} == expected
-
-
-def test_order_line_ingredients_lookup_and_dictionary_agree(spark, sf001):
-    from platewise.sources.tables import Tables
-
-    tables = Tables(spark, sf001)
-    lines = cleaning.clean_customer_orders(tables.customer_orders)
-    args = (lines, tables.pizza_names, tables.pizza_recipes, tables.pizza_toppings)
-    in_row = ingredients.order_line_ingredients(*args)
-    joined = ingredients.order_line_ingredients(*args, max_lookup_rows=0)
-    assert in_row.count() == lines.count()
-    assert in_row.exceptAll(joined).count() == 0 and joined.exceptAll(in_row).count() == 0
-
-
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_order_line_labels_lookup_and_dictionary_agree(spark, request, folder):
-    from platewise.sources.tables import Tables
-
-    tables = Tables(spark, request.getfixturevalue(folder))
-    lines = cleaning.clean_customer_orders(tables.customer_orders)
-    args = (lines, tables.pizza_names, tables.pizza_toppings)
-    in_row = ingredients.order_line_labels_corrected(*args)
-    joined = ingredients.order_line_labels_corrected(*args, max_lookup_rows=0)
-    assert in_row.count() == joined.count() > 0
-    assert in_row.exceptAll(joined).count() == 0 and joined.exceptAll(in_row).count() == 0
+    got = ingredients.order_line_ingredients(t.lines, t.names, t.recipes, t.toppings)
+    assert {(r[0], r[1]): (r[2], r[3]) for r in got.collect()} == expected
 
 
 def test_zero_duration_gives_no_speed(spark):
@@ -242,20 +215,3 @@ def test_empty_inputs(spark, t):
     assert ingredients.order_line_ingredients(lines, t.names, t.recipes, t.toppings).count() == 0
     # A sum over no delivered pizzas is null, as in SQL.
     assert pricing.gross_revenue(lines, records, t.names).collect()[0][0] is None
-
-
-def test_topping_map_limit(spark, t):
-    from platewise.operators.ingredients import _topping_lookup
-
-    # Made-up topping table with 1,001 rows; id 2 is Cheese as in the fixture.
-    many = spark.createDataFrame(
-        [(2, "Cheese")] + [(i, f"Topping {i}") for i in range(1000, 2000)], PIZZA_TOPPINGS)
-    assert _topping_lookup(many, 1001) is not None
-    assert _topping_lookup(many, 1000) is None
-    # Both paths give the same texts for the fixture lines.
-    in_row = ingredients.order_line_ingredients(t.lines, t.names, t.recipes, many,
-                                                max_lookup_rows=1001)
-    joined = ingredients.order_line_ingredients(t.lines, t.names, t.recipes, many,
-                                                max_lookup_rows=1000)
-    assert rows(in_row) == rows(joined)
-    assert ("Meatlovers", "Cheese") in {(r[2], r[3]) for r in in_row.collect()}
