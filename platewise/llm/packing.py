@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +30,17 @@ from platewise.sources.store import store_and_read
 END_TOKEN = 0
 
 
+def _encode(encode: Callable, words: list[str], step: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words and one end token, and how many each of them has."""
+    ids, sizes = [], []
+    for first in range(0, len(words), step):  # one call for many words spares most of the overhead
+        part = words[first : first + step]
+        found = encode(part, is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(found.ids, np.uint32))
+        sizes.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(part)))
+    return np.concatenate([*ids, [END_TOKEN]]).astype(np.uint32), np.concatenate([*sizes, [1]]).astype(np.int64)
+
+
 def tokenize(documents: DataFrame, tokenizer: str, length: int = 2048, with_ids: bool = True) -> DataFrame:
     """The pieces of every text: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked, ``ids``.
 
@@ -41,14 +52,11 @@ def tokenize(documents: DataFrame, tokenizer: str, length: int = 2048, with_ids:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
-        encode = Tokenizer.from_file(tokenizer).encode_batch
-        for block in text_blocks(batches):
+        encode = Tokenizer.from_file(tokenizer).encode
+        for block in text_blocks(batches, size=12 << 20):
             words = split_words(block, lower=False)
             codes, distinct = words.encode()
-            texts = distinct.cast(pa.large_string()).to_pylist()
-            ids = [e.ids for e in encode(texts, add_special_tokens=False)] + [[END_TOKEN]]
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for word in ids for i in word), np.uint32, sizes.sum())
+            flat, sizes = _encode(encode, distinct.cast(pa.large_string()).to_pylist())
             codes = np.insert(codes, words.bounds[1:], len(distinct))
             n = sizes[codes]
             first = (np.cumsum(sizes) - sizes)[codes]
