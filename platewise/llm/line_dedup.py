@@ -61,12 +61,13 @@ def _is_near(a: Column, b: Column) -> Column:
 
 def _near_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     """The distinct lines that are near an earlier one."""
-    halves = distinct.where("halves IS NOT NULL").select(*_ID, "first", F.explode(F.array_distinct("halves")).alias("half"))
+    halves = distinct.where("halves IS NOT NULL").select(*_ID, F.explode(F.array_distinct("halves")).alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    some = halves.join(shared, "half").select(*_ID, "first").distinct()
+    some = distinct.select(*_ID, "first").join(halves.join(shared, "half").select(*_ID).distinct(), _ID)
     place = F.struct("doc_id", "row", "number")
-    texts = _lines(documents).select(*_LINE, place.alias("first"), F.split("line", " ").alias("words"))
-    candidates = store_and_read(texts.join(some, [*_ID, "first"]).dropDuplicates(_ID), name="line-candidates")
+    texts = _lines(documents).select(*_LINE, place.alias("first"), "line")
+    found = texts.join(some, [*_ID, "first"]).dropDuplicates(_ID)
+    candidates = store_and_read(found.withColumn("words", F.split("line", " ")).drop("line"), name="line-candidates")
 
     who = F.struct("first", *_ID).alias("who")
     variants = candidates.select(who, "words", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)).alias("deleted"))
