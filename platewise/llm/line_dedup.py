@@ -24,14 +24,21 @@ from pyspark.sql import functions as F
 
 from platewise.sources.store import store_and_read
 
-_ROW = F.xxhash64("doc_id", "text").alias("row")
-_LINE = [F.xxhash64("line").alias("line_a"), F.xxhash64(F.lit(1), "line").alias("line_b")]
 _ID = ["line_a", "line_b"]
 
 
+def _row() -> Column:
+    return F.xxhash64("doc_id", "text").alias("row")
+
+
+def _line() -> list[Column]:
+    """Two hashes that together name a line."""
+    return [F.xxhash64("line").alias("line_a"), F.xxhash64(F.lit(1), "line").alias("line_b")]
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """Every line that is not blank, with its place."""
-    split = documents.select("doc_id", _ROW, F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    split = documents.select("doc_id", _row(), F.posexplode(F.split("text", "\n")).alias("number", "line"))
     return split.where(F.trim("line") != "")
 
 
@@ -65,7 +72,7 @@ def _near_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     some = distinct.select(*_ID, "first").join(halves.join(shared, "half").select(*_ID).distinct(), _ID)
     place = F.struct("doc_id", "row", "number")
-    texts = _lines(documents).select(*_LINE, place.alias("first"), "line")
+    texts = _lines(documents).select(*_line(), place.alias("first"), "line")
     found = texts.join(some, [*_ID, "first"]).dropDuplicates(_ID)
     candidates = store_and_read(found.withColumn("words", F.split("line", " ")).drop("line"), name="line-candidates")
 
@@ -94,7 +101,7 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 10) -> DataFrame:
     """All rows with their remaining lines as ``text``, and ``n_lines`` and ``n_removed``."""
     words = F.split("line", " ")
     lines = _lines(documents).select(
-        F.struct("doc_id", "row", "number").alias("place"), *_LINE, _halves(words, min_words).alias("halves")
+        F.struct("doc_id", "row", "number").alias("place"), *_line(), _halves(words, min_words).alias("halves")
     )
     lines = store_and_read(lines, name="lines")
     distinct = lines.groupBy(*_ID).agg(F.min("place").alias("first"), F.first("halves").alias("halves"))
@@ -111,7 +118,7 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 10) -> DataFrame:
     flags = F.flatten(F.transform("removed", lambda n, i: F.concat(F.array_repeat(F.lit(False), n - before(i) - 1), F.array(F.lit(True)))))
     split = F.split("text", "\n")
     kept = F.filter(split, lambda line, i: ~F.coalesce(F.get("flags", i), F.lit(False)))
-    marked = documents.withColumn("row", _ROW).join(removed.select("row", "removed", flags.alias("flags")), "row", "left")
+    marked = documents.withColumn("row", _row()).join(removed.select("row", "removed", flags.alias("flags")), "row", "left")
     columns = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
     return marked.select(
