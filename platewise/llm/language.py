@@ -40,7 +40,8 @@ class Table:
     @classmethod
     def of(cls, key: np.ndarray, counts: np.ndarray) -> Table:
         distinct, group = np.unique(key, return_inverse=True)
-        sums = np.stack([np.bincount(group, c, len(distinct)) for c in counts.T], 1)
+        sums = np.zeros((len(distinct), counts.shape[1]))
+        np.add.at(sums, group, counts)
         return cls(distinct, np.log((sums + 0.1) / (sums.sum(0) + 0.1 * len(distinct))))
 
     def find(self, key: np.ndarray) -> np.ndarray:

@@ -87,8 +87,9 @@ def fit_patterns(histogram: np.ndarray, sweeps: int = 4) -> list[tuple[tuple[int
     """Patterns of up to three lengths that fill a sequence, and how often to use each.
 
     ``histogram[n]`` counts the pieces of length ``n``; the last entry is a full
-    sequence.  Coordinate descent solves the least-squares fit, common patterns
-    first, which keeps most repeat counts at zero.
+    sequence.  Coordinate descent solves the least-squares fit, pairs and common
+    patterns first.  That keeps most repeat counts at zero and leaves short pieces to
+    fill the gaps.
     """
     full, lengths = len(histogram) - 1, np.flatnonzero(histogram)
     a, b = (x.ravel() for x in np.meshgrid(lengths, lengths, indexing="ij"))
@@ -99,7 +100,8 @@ def fit_patterns(histogram: np.ndarray, sweeps: int = 4) -> list[tuple[tuple[int
     patterns = np.stack([a[ok], b[ok], c[ok]], 1)
     left = histogram.astype(float)
     left[0] = np.inf
-    patterns = patterns[np.argsort(-left[patterns].min(1), kind="stable")]
+    common = np.where(patterns[:, 2] > 0, left[patterns].min(1), left[patterns[:, :2]].min(1))
+    patterns = patterns[np.lexsort((-common, patterns[:, 2] > 0))]
     left, repeats = histogram.astype(float).tolist(), {}
     left[0] = 0.0
     active = [tuple(n for n in p if n) for p in patterns.tolist()]
