@@ -19,10 +19,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.blocks import hashes, mix, sequence_hashes, split_words, text_blocks
+from platewise.sources.store import store_and_read
 
 NO_LETTERS = np.zeros(256, bool)
 NO_LETTERS[:0x80] = [not chr(c).isalpha() or chr(c).isupper() for c in range(0x80)]
@@ -112,8 +113,9 @@ def train(labelled: DataFrame, max_documents: int = 10_000, min_share: float = 1
             })
 
     counts = sample.mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    total = F.sum("n").over(Window.partitionBy("lang"))
-    found = counts.withColumn("total", total).where(F.col("n") >= F.col("total") * min_share).toArrow()
+    counts = store_and_read(counts, name="language-words")
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    found = counts.join(totals, "lang").where(F.col("n") >= F.col("total") * min_share).toArrow()
     langs, words = (found[c].combine_chunks().dictionary_encode() for c in ("lang", "word"))
     order = sorted(range(len(langs.dictionary)), key=lambda k: langs.dictionary[k].as_py())
     place = np.argsort(order) if order else np.zeros(0, np.int64)
