@@ -38,7 +38,8 @@ def _line() -> list[Column]:
 
 def _lines(documents: DataFrame) -> DataFrame:
     """Every line that is not blank, with its place."""
-    split = documents.select("doc_id", _row(), F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    named = documents.select("doc_id", "text", _row())  # once for each text, not for each line
+    split = named.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     return split.where(F.trim("line") != "")
 
 
@@ -70,10 +71,12 @@ def _near_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     """The distinct lines that are near an earlier one."""
     halves = distinct.where("halves IS NOT NULL").select(*_ID, F.explode(F.array_distinct("halves")).alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    some = distinct.select(*_ID, "first").join(halves.join(shared, "half").select(*_ID).distinct(), _ID)
-    place = F.struct("doc_id", "row", "number")
-    texts = _lines(documents).select(*_line(), place.alias("first"), "line")
-    found = texts.join(some, [*_ID, "first"]).dropDuplicates(_ID)
+    some = distinct.select(*_ID, "first", "first.row", "first.number").join(
+        halves.join(shared, "half").select(*_ID).distinct(), _ID
+    )
+    some = store_and_read(some, name="line-places")  # stored, its size is known, and Spark picks the join by it
+    found = _lines(documents).select("row", "number", "line").join(some, ["row", "number"])
+    found = found.select(*_ID, "first", "line").dropDuplicates(_ID)
     candidates = store_and_read(found.withColumn("words", F.split("line", " ")).drop("line"), name="line-candidates")
 
     who = F.struct("first", *_ID).alias("who")
@@ -99,10 +102,10 @@ def _near_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(documents: DataFrame, min_words: int = 10) -> DataFrame:
     """All rows with their remaining lines as ``text``, and ``n_lines`` and ``n_removed``."""
-    words = F.split("line", " ")
     lines = _lines(documents).select(
-        F.struct("doc_id", "row", "number").alias("place"), *_line(), _halves(words, min_words).alias("halves")
+        F.struct("doc_id", "row", "number").alias("place"), *_line(), F.split("line", " ").alias("words")
     )
+    lines = lines.select("place", *_ID, _halves(F.col("words"), min_words).alias("halves"))
     lines = store_and_read(lines, name="lines")
     distinct = lines.groupBy(*_ID).agg(F.min("place").alias("first"), F.first("halves").alias("halves"))
     distinct = store_and_read(distinct, name="distinct-lines")
@@ -114,15 +117,17 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 10) -> DataFrame:
         .groupBy("place.row")
         .agg(F.sort_array(F.collect_set("place.number")).alias("removed"))
     )
+    removed = store_and_read(removed, name="removed-lines")
     before = lambda i: F.when(i > 0, F.get("removed", i - 1)).otherwise(-1)
     flags = F.flatten(F.transform("removed", lambda n, i: F.concat(F.array_repeat(F.lit(False), n - before(i) - 1), F.array(F.lit(True)))))
-    split = F.split("text", "\n")
+    document = F.struct(*documents.columns).alias("document")  # keeps its columns apart from those added here
+    marked = documents.select(document, _row()).join(removed, "row", "left").withColumn("flags", flags)
+    text, split = F.col("document.text"), F.split("document.text", "\n")
     kept = F.filter(split, lambda line, i: ~F.coalesce(F.get("flags", i), F.lit(False)))
-    marked = documents.withColumn("row", _row()).join(removed.select("row", "removed", flags.alias("flags")), "row", "left")
+    text = F.when(F.col("removed").isNull(), text).otherwise(F.array_join(kept, "\n")).alias("text")
     columns = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
     return marked.select(
-        *(text if c == "text" else c for c in columns),
+        *(text if c == "text" else F.col("document")[c].alias(c) for c in columns),
         F.coalesce(F.array_size(split), F.lit(0)).alias("n_lines"),
         F.coalesce(F.array_size("removed"), F.lit(0)).alias("n_removed"),
     )
