@@ -79,24 +79,22 @@ def _near_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     found = found.select(*_ID, "first", "line").dropDuplicates(_ID)
     candidates = store_and_read(found.withColumn("words", F.split("line", " ")).drop("line"), name="line-candidates")
 
-    who = F.struct("first", *_ID).alias("who")
-    variants = candidates.select(who, "words", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)).alias("deleted"))
+    variants = candidates.select(*_ID, "first", "words", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)).alias("deleted"))
     left = F.when(F.col("deleted") < 0, F.col("words")).otherwise(_without(F.col("words"), F.col("deleted")))
-    variants = store_and_read(variants.select("who", "deleted", F.xxhash64(left).alias("variant")), name="line-variants")
-    earliest = variants.groupBy("variant", "deleted").agg(F.min("who").alias("near"), F.count("*").alias("n"))
+    variants = store_and_read(variants.select(*_ID, "first", "deleted", F.xxhash64(left).alias("variant")), name="line-variants")
+    earliest = variants.groupBy("variant", "deleted").agg(F.min("first").alias("near"), F.count("*").alias("n"))
     earliest = store_and_read(earliest, name="line-earliest")
+    variants = variants.drop("first")  # the joins carry only hashes; places come back for what they find
     replaced = variants.join(earliest.where("n > 1 AND deleted >= 0"), ["variant", "deleted"])
     whole = earliest.where("deleted < 0").select("variant", "near")
     shorter = variants.where("deleted >= 0").join(whole, "variant")
     longer = earliest.where("deleted >= 0").groupBy("variant").agg(F.min("near").alias("near"))
     longer = variants.where("deleted < 0").join(longer, "variant")
-    found = replaced.select("who", "near").union(shorter.select("who", "near")).union(longer.select("who", "near"))
-    found = found.where("near < who").groupBy("who").agg(F.min("near").alias("near"))
+    found = replaced.select(*_ID, "near").union(shorter.select(*_ID, "near")).union(longer.select(*_ID, "near"))
+    found = found.groupBy(*_ID).agg(F.min("near").alias("near"))
 
-    own = candidates.select(*_ID, "words")
-    other = candidates.select(*(F.col(c).alias(f"near_{c}") for c in _ID), F.col("words").alias("near_words"))
-    pairs = found.select(*(F.col(f"who.{c}") for c in _ID), *(F.col(f"near.{c}").alias(f"near_{c}") for c in _ID))
-    pairs = pairs.join(own, _ID).join(other, [f"near_{c}" for c in _ID])
+    other = candidates.select(F.col("first").alias("near"), F.col("words").alias("near_words"))
+    pairs = found.join(candidates, _ID).where("near < first").join(other, "near")
     return pairs.where(_is_near(F.col("words"), F.col("near_words"))).select(*_ID, F.lit(True).alias("is_near"))
 
 
