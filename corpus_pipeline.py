@@ -28,10 +28,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least ``doc_id`` of each group of near copies."""
-    grouped = simhash.near_duplicates(docs, shingle=3, max_bits=3)
-    first = grouped.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the least ``doc_id`` of each group of near copies.
+
+    Rows that agree in ``doc_id`` and ``text`` are one document.  Different texts under
+    one id, or without an id, are documents of their own; a missing id comes last.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.unhex(F.md5("text")).alias("digest"))
+    keyed = docs.withColumn("row", row)
+    grouped = simhash.near_duplicates(keyed.select(F.col("row").alias("doc_id"), "text"), shingle=3, max_bits=3)
+    first = grouped.where("doc_id = component_id").select(F.col("doc_id").alias("row")).distinct()
+    return keyed.join(first, "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

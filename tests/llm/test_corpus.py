@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from platewise.llm import (
     boosted_trees,
     decontamination,
@@ -104,6 +105,12 @@ def test_simhash_components(docs, texts):
     assert [r.component_id if r.component_id is not None else math.inf for r in rows] == group
 
 
+def test_near_duplicates_keep_texts_without_an_id_of_their_own(spark):
+    made = [(None, words(80, 21)), (None, words(80, 22)), (7, words(80, 23)), (7, words(80, 24)), (7, words(80, 24)), (8, words(80, 21)), (9, None)]
+    frame = spark.createDataFrame(made, "doc_id long, text string")
+    same(corpus_pipeline.drop_near_duplicates(spark, frame, ""), [*made[1:4], *made[5:]])
+
+
 def test_language_of_odd_texts(spark):
     made = [(i, words(40, i), "xx") for i in range(20)] + [(i, "0 1 uvw wvu vuw uuv " * 9, "yy") for i in range(20, 40)]
     odd = [(50, None, None), (51, "12 !?", None), (52, words(30, 99), None), (53, "uvvw wuvv", None)]
