@@ -92,6 +92,17 @@ def test_license_phrases_and_notices(docs, spark):
     assert (row.labels, row.n_base) == ("bsd", 0) and 0.9 <= row.score <= 1
 
 
+def test_license_notices_wrapped_over_lines(spark):
+    made = {
+        "bsd": " * Redistribution and use in source and binary forms, with or\n * without modification, are permitted provided",
+        "isc": "x\n\nPermission to use, copy,\nmodify, and/or distribute this\n\nsoftware for any purpose with\nor without fee is hereby granted",
+        "mpl": "(c) us. This Source Code Form is subject to the terms of the Mozilla\nPublic License, v. 2.0. If",
+        "": "Redistribution and use in source " + "and then some other words " * 9 + "\nbinary forms, with or without modification, are permitted",
+    }
+    rows = licenses.scan(spark.createDataFrame([(k, t) for k, t in made.items()], "doc_id string, text string")).collect()
+    assert {r.doc_id: r.labels for r in rows} == {k: k for k in made}
+
+
 def test_simhash_components(docs, texts):
     rows = simhash.near_duplicates(docs).collect()
     assert len(rows) == len(texts)
