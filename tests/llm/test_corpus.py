@@ -186,6 +186,42 @@ def test_near_passages_name_the_texts_that_share_one(docs, spark):
     assert not {11, 13, 14} & {i for r in found for i in (r.doc_id, r.other_id)}
 
 
+def found_passages(spark, made):
+    frame = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").repartition(4)
+    return [r.asDict() for r in passages.near_passages(frame).collect()]
+
+
+def test_every_text_with_a_very_common_passage_is_found(spark):
+    made = [f"{words(30, 1000 + i)} {words(60, 31)} {words(30, 5000 + i)}" for i in range(300)]
+    found = found_passages(spark, made)
+    assert {i for r in found for i in (r["doc_id"], r["other_id"])} == set(range(300))
+    assert all(60 <= r["n_words"] <= 75 and 15 <= r["first_word"] <= 30 for r in found)
+
+
+def test_separate_passages_of_two_texts_are_all_found(spark):
+    a, b, phrase = words(60, 41), words(70, 42), words(16, 43)
+    made = [f"{a} {words(300, 44)} {phrase} {words(200, 45)} {b}", f"{words(90, 46)} {b} {words(200, 47)} {phrase} {words(250, 48)} {a}"]
+    found = found_passages(spark, made)
+    assert len(found) == 2 and all(r["n_words"] < 90 for r in found)
+
+
+def test_passages_have_no_greatest_length(spark):
+    whole = words(9000, 51).split()
+    copy = [w if k % 90 else "other" for k, w in enumerate(whole)]
+    (row,) = found_passages(spark, [" ".join(whole), " ".join(copy)])
+    assert row["n_words"] >= 8990 and row["other_n_words"] >= 8990
+
+
+def test_every_passage_at_the_least_similarity_is_found(spark):
+    made = []
+    for i in range(150):  # one word of 50 differs: 41 of 51 shingles are common
+        shared = words(50, 7000 + i).split()
+        changed = shared[: 5 + i % 40] + ["other"] + shared[6 + i % 40 :]
+        made += [f"{words(40, 8000 + i)} {' '.join(shared)} {words(40, 9000 + i)}", f"{words(50, 10000 + i)} {' '.join(changed)} {words(20, 11000 + i)}"]
+    found = found_passages(spark, made)
+    assert {frozenset((r["doc_id"], r["other_id"])) for r in found} == {frozenset((2 * i, 2 * i + 1)) for i in range(150)}
+
+
 def test_benchmark_passages_match_brute_force(docs, spark, texts):
     items = [(1, words(90, 1)), (2, "ßé"), (3, None), (4, ""), (2, "ßé"), (5, "apache license")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
