@@ -1,12 +1,11 @@
 """Score whole texts with an n-gram language model trained on the same corpus.
 
-Words are counted over all training texts.  Words and n-grams that make up at
-least ``min_share`` of all tokens enter an Elias-Fano trie
-(:mod:`platewise.llm.ngram_trie`); each level then holds at most
-``1 / min_share`` nodes, whatever the size of the corpus, so it can be
-broadcast.  All other words form one class in the trie.  The probability of a
-word within that class comes from its own count, which is joined by word, so no
-count is lost and the probabilities of all words add up to one.
+The counts of all words and n-grams stay in Spark tables, so the model grows with
+the corpus and none is left out.  N-grams are known by their hash.  Those of the
+texts to score are counted too, as seen zero times, so each of them has a row with
+its probability, which a join brings to the texts.  Only the counts of words that
+make up at least ``min_share`` of all tokens are broadcast besides: they are the
+hot keys of a join.
 
 A text is its lower-cased words and one end mark.  Defined results: a null or
 empty text is a single end mark; rows that share a ``doc_id`` are scored
@@ -22,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import ngram_trie
-from platewise.llm.blocks import hashes, split_words, text_blocks
+from platewise.llm.blocks import hashes, mix, split_words, text_blocks
 from platewise.sources.store import store_and_read
 
 END = int(hashes(pa.array([b""], pa.large_binary()))[0])
@@ -72,71 +70,62 @@ def _contexts(symbols: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray
     return np.minimum(place, order - 1)
 
 
-def count_ngrams(texts: DataFrame, vocabulary, grams, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent n-grams one word longer than those in ``grams``.
+def _ngrams(words: np.ndarray, order: int) -> list[np.ndarray]:
+    """The hashes of the n-grams of each length that end at each token; an end mark precedes the first."""
+    words = np.concatenate([[END], words]).view(np.uint64)
+    found = [words]
+    for _ in range(order - 1):
+        before = np.concatenate([found[-1][:1], found[-1][:-1]])
+        found.append(mix(before * np.uint64(0x9E3779B97F4A7C15) + words))
+    return [f.view(np.int64) for f in found]
 
-    An n-gram can only be frequent if both n-grams inside it are, so all others
-    are left out before the shuffle.  ``grams`` broadcasts, for each known
-    length, the sorted numbers ``parent * symbols + symbol``.
+
+def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
+    """Every n-gram of two to ``order`` words in ``texts``, and how often it occurs in training.
+
+    Returns ``length``, ``gram``, ``context`` (without its last word), ``shorter``
+    (without its first word) and ``n``.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, words = grams.value, vocabulary.value
-        size = words.rare + 1
         for block in text_blocks(batches):
             codes, distinct, bounds = _stream(block)
-            symbols = np.concatenate([[words.end], words.symbols(distinct)[codes]])
-            context = np.concatenate([[0], _contexts(symbols[1:], bounds, len(known) + 2)])
-            node = symbols
-            for level in known:
-                key = np.concatenate([[-1], node[:-1]]) * size + symbols
-                at = np.minimum(np.searchsorted(level, key), max(0, len(level) - 1))
-                node = np.where((level[at] == key) & (key >= 0), at, -1) if len(level) else np.full(len(key), -1)
-            before = np.concatenate([[-1], node[:-1]])
-            keep = (before >= 0) & (node >= 0) & (context == len(known) + 1)
-            gram, n = np.unique(before[keep] * size + symbols[keep], return_counts=True)
-            yield pa.record_batch({"gram": gram, "n": n})
-
-    parts = texts.select("text").mapInArrow(count, "gram long, n long")
-    found = parts.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()
-    gram, n = found["gram"].to_numpy(), found["n"].to_numpy()
-    order = np.argsort(gram)
-    return gram[order], n[order]
-
-
-def build_trie(vocabulary: Vocabulary, grams: list, tokens: int, distinct: int) -> bytes:
-    """Smooth the counts by absolute discounting and code them as a trie.
+            grams, context = _ngrams(distinct[codes], order), _contexts(codes, bounds, order)
+            training = np.repeat(block.column("is_training").to_numpy(zero_copy_only=False), np.diff(bounds))
+            for k in range(1, order):
+                at = np.flatnonzero(context >= k) + 1
+                gram, first, which = np.unique(grams[k][at], return_index=True, return_inverse=True)
+                yield pa.record_batch({
+                    "length": np.full(len(gram), k + 1, np.int8),
+                    "gram": gram,
+                    "context": grams[k - 1][at[first] - 1],
+                    "shorter": grams[k - 1][at[first]],
+                    "n": np.bincount(which, training[at - 1], len(gram)).astype(np.int64),
+                })
+
+    parts = texts.select("text", "is_training").mapInArrow(count, "length byte, gram long, context long, shorter long, n long")
+    return parts.groupBy("length", "gram").agg(F.min("context").alias("context"), F.min("shorter").alias("shorter"), F.sum("n").alias("n"))
+
+
+def ngram_probabilities(grams: DataFrame, counts: DataFrame, order: int, total: float) -> DataFrame:
+    """``gram`` and ``probability`` of its last word after the others, by absolute discounting.
 
     A word after a context gets its discounted share; what the context has left
-    goes to the next shorter context.  The first level spreads half a count to
-    every distinct word and one for unseen ones.
+    goes to the next shorter context.  Single words get half a count more, of ``total``.
     """
-    size, total = vocabulary.rare + 1, tokens + 0.5 * (distinct + 1)
-    n = np.append(vocabulary.n, tokens - vocabulary.n.sum())
-    kinds = np.append(np.ones(vocabulary.rare), distinct - vocabulary.rare + 1)
-    share = [(n + 0.5 * kinds) / total]
-    levels = [(np.zeros(size, np.int64), np.arange(size), n)]
-    for gram, count in grams:
-        levels.append((gram // size, gram % size, count))
-    left = []
-    for k in range(1, len(levels)):
-        parent, _, count = levels[k]
-        taken = np.bincount(parent, (count - DISCOUNT) / levels[k - 1][2][parent], len(levels[k - 1][2]))
-        left.append(np.clip(1 - taken, 1e-9, 1))
-    left.append(np.ones(len(levels[-1][2])))
-    numbers = [parent * size + symbol for parent, symbol, _ in levels]
-    for k in range(1, len(levels)):
-        parent, symbol, count = levels[k]
-        shorter = symbol
-        if k > 1:  # the same n-gram without its first word
-            middle = levels[k - 1][1][parent]
-            shorter = np.searchsorted(numbers[k - 1], middle * size + symbol)
-        context = levels[k - 1][2][parent]
-        share.append((count - DISCOUNT) / context + left[k - 1][parent] * share[k - 1][shorter])
-    return ngram_trie.build(
-        size,
-        [(p, s, np.log10(np.minimum(x, 1)), np.log10(b)) for (p, s, _), x, b in zip(levels, share, left, strict=True)],
-    )
+    below = counts.select(F.col("word").alias("shorter"), ((F.col("n") + 0.5) / total).alias("lower"))
+    model = None
+    for length in range(2, order + 1):
+        level = grams.where(F.col("length") == length)
+        contexts = level.groupBy("context").agg(F.sum("n").alias("times"), F.count_if(F.col("n") > 0).alias("kinds"))
+        lower = F.coalesce("lower", F.lit(0.5 / total))
+        share = (F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * lower) / F.col("times")
+        found = level.join(contexts, "context").join(below, "shorter", "left")
+        found = found.select("gram", F.when(F.col("times") > 0, share).otherwise(lower).alias("probability"))
+        found = store_and_read(found, name="ngram-probabilities")
+        below = found.select(F.col("gram").alias("shorter"), F.col("probability").alias("lower"))
+        model = model.union(found) if model else found
+    return model
 
 
 def score_texts(
@@ -154,28 +143,20 @@ def score_texts(
     counts = store_and_read(count_words(seen), name="word-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, distinct = int(totals[0]), int(totals[1])
-    least = max(1.0, min_share * tokens)
-    in_trie = (F.col("n") >= least) | (F.col("word") == END)
-    found = counts.where(in_trie).toArrow()
+    frequent = (F.col("n") >= max(1.0, min_share * tokens)) | (F.col("word") == END)
+    found = counts.where(frequent).toArrow()
     words = Vocabulary(found["word"].to_numpy(), found["n"].to_numpy())
     vocabulary = spark.sparkContext.broadcast(words)
-    grams: list[tuple[np.ndarray, np.ndarray]] = []
-    for _ in range(order - 1 if tokens else 0):
-        known = spark.sparkContext.broadcast([g for g, _ in grams])
-        grams.append(count_ngrams(seen, vocabulary, known, least))
-    trie = spark.sparkContext.broadcast(build_trie(words, grams, tokens, distinct))
-    rare_tokens, rare_words = tokens - int(words.n.sum()), distinct - words.rare
+    total = tokens + 0.5 * (distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary_, model = vocabulary.value, ngram_trie.Trie(trie.value)
-        base = np.log10(np.append(vocabulary_.n, 0) + 0.5) - np.log10(tokens + 0.5 * (distinct + 1))
+        vocabulary_ = vocabulary.value
+        base = np.log10(np.append(vocabulary_.n, 0) + 0.5) - np.log10(total)
         for block in text_blocks(batches):
             codes, distinct_words, bounds = _stream(block)
             symbols = vocabulary_.symbols(distinct_words)[codes]
             row = np.repeat(np.arange(len(block)), np.diff(bounds))
-            context = _contexts(symbols, bounds, model.order)
-            stream = np.concatenate([[vocabulary_.end], symbols])
-            log10 = model.log10(stream, np.concatenate([[0], context]))[1:]
+            longest = np.stack(_ngrams(distinct_words[codes], order))[_contexts(symbols, bounds, order), np.arange(len(codes)) + 1]
             rare = symbols == vocabulary_.rare
             pairs, n = np.unique(row[rare] * len(distinct_words) + codes[rare], return_counts=True)
             ends = np.searchsorted(pairs, np.arange(len(block) + 1) * len(distinct_words)).astype(np.int32)
@@ -186,8 +167,8 @@ def score_texts(
                     "is_training": block.column("is_training"),
                     "n_tokens": np.diff(bounds),
                     "n_known": sums(~rare).astype(np.int64),
-                    "base_score": sums(np.where(rare, -np.log10(tokens + 0.5 * (distinct + 1)), base[symbols])),
-                    "score": sums(log10),
+                    "base_score": sums(np.where(rare, -np.log10(total), base[symbols])),
+                    "grams": pa.ListArray.from_arrays(bounds.astype(np.int32), longest),
                     "words": pa.ListArray.from_arrays(ends, distinct_words[pairs % len(distinct_words)]),
                     "times": pa.ListArray.from_arrays(ends, n.astype(np.int64)),
                 }
@@ -197,27 +178,33 @@ def score_texts(
     scored = texts.mapInArrow(
         score,
         f"doc_id {id_type}, is_training boolean, n_tokens long, n_known long, base_score double,"
-        " score double, words array<long>, times array<long>",
+        " grams array<long>, words array<long>, times array<long>",
     )
     scored = store_and_read(scored.withColumn("row", F.monotonically_increasing_id()), name="scored")
     rare = (
         scored.select("row", F.explode(F.arrays_zip("words", "times")).alias("w"))
         .select("row", F.col("w.words").alias("word"), F.col("w.times").alias("times"))
-        .join(counts.where(~in_trie), "word", "left")
+        .join(counts.where(~frequent), "word", "left")
         .groupBy("row")
         .agg(
             F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("known"),
             F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_score"),
-            F.sum("times").alias("times"),
         )
     )
-    within = F.col("times") * F.log10(F.lit(rare_tokens + 0.5 * (rare_words + 1)))
-    return scored.drop("words", "times").join(rare, "row", "left").select(
+    base_score = F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))
+    result = scored.drop("words", "times", "grams").join(rare, "row", "left")
+    if order > 1:
+        model = ngram_probabilities(store_and_read(count_ngrams(texts, order), name="ngrams"), counts, order, total)
+        held = scored.select("row", F.explode("grams").alias("gram")).join(model, "gram")
+        result = result.join(held.groupBy("row").agg(F.sum(F.log10("probability")).alias("score")), "row")
+    else:
+        result = result.withColumn("score", base_score)
+    return result.select(
         "doc_id",
         "is_training",
         "n_tokens",
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce(F.col("rare_score") - within, F.lit(0.0))).alias("score"),
+        base_score.alias("base_score"),
+        "score",
     )
