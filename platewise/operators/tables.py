@@ -22,9 +22,9 @@ from platewise.operators.cleaning import (
 from platewise.operators.pricing import PRICES
 from platewise.sources import schemas
 from platewise.sources.store import (
+    append_to_table,
     has_table,
     new_location,
-    read_current,
     replace_table,
     storage_root,
     store_and_read,
@@ -57,14 +57,15 @@ def append_rows(base: DataFrame, new_rows: DataFrame, path: str | None = None,
                 name: str = "table") -> DataFrame:
     """Append ``new_rows`` to the table at ``path`` and return the table as stored.
 
-    The table starts as ``base`` if nothing is stored at ``path`` yet.  Rows are
-    appended with no duplicate check: appending a row twice stores it twice.
+    The table starts as ``base`` if nothing is stored at ``path`` yet.  Later appends
+    write only their new rows.  There is no duplicate check: appending a row twice
+    stores it twice.
     """
     spark, schema = base.sparkSession, base.schema
     path = path or new_location(spark, name)
-    stored = read_current(spark, path, schema) if has_table(spark, path) else base
-    aligned = new_rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return replace_table(stored.unionAll(aligned), path)
+    if not has_table(spark, path):
+        replace_table(base, path)
+    return append_to_table(new_rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields]), path)
 
 
 def append_pizza_names(names: DataFrame, new_names: DataFrame,

@@ -9,7 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.operators import cleaning, couriers, ingredients, loyalty, orders, pricing, tables
+from platewise.operators import (
+    cleaning,
+    couriers,
+    ingredients,
+    intake,
+    loyalty,
+    orders,
+    pricing,
+    tables,
+    trips,
+    visits,
+)
 from platewise.sources.tables import Tables
 
 
@@ -390,3 +401,41 @@ def runner_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
 def member_tier_report(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return loyalty.member_tier_report(t.restaurant_sales, t.menu, t.members)
+
+
+# Visits -----------------------------------------------------------------------
+
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return visits.items_bought_together(t.restaurant_sales, t.menu)
+
+
+def member_retention(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return visits.member_retention(t.restaurant_sales, t.members)
+
+
+def weekly_visit_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.weekly_visit_streaks(Tables(spark, folder).restaurant_sales)
+
+
+# Trips ------------------------------------------------------------------------
+
+def peak_trips_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.peak_trips_by_day(_records(Tables(spark, folder), corrected=True))
+
+
+def courier_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.courier_shifts(_records(Tables(spark, folder), corrected=True))
+
+
+def pickup_wait_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return trips.pickup_wait_percentiles(_lines(t), _records(t, corrected=True))
+
+
+# Intake -----------------------------------------------------------------------
+
+def delivery_intake(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return intake.take_in(t.customer_orders, t.runner_orders, t.runners, t.pizza_names, t.pizza_toppings)

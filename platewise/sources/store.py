@@ -59,26 +59,60 @@ def store_and_read(
     return read_stored(spark, path, df.schema)
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    """The complete versions of a replaceable table, oldest first."""
+def remove_own_folders(spark: SparkSession, paths: list[str]) -> None:
+    """Remove folders that the caller itself wrote in this run and that nothing reads any more."""
+    for path in paths:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the completely written folders of a replaceable table, oldest first."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not files.exists(folder):
         return []
-    found = [s.getPath() for s in files.listStatus(folder) if s.getPath().getName().startswith("version-")]
-    complete = [p for p in found if files.exists(p.suffix("/_SUCCESS"))]
-    return sorted(f"{path}/{p.getName()}" for p in complete)
+    written = [s.getPath() for s in files.listStatus(folder) if s.isDirectory()]
+    complete = [p.getName() for p in written if files.exists(p.suffix("/_SUCCESS"))]
+    named = [name for name in complete if name.startswith(("version-", "append-"))]
+    return sorted(named, key=lambda name: name.split("-")[1])
+
+
+def _split(names: list[str]) -> tuple[list[str], list[str]]:
+    """The folders that an older table left behind, and those of the current one."""
+    versions = [i for i, name in enumerate(names) if name.startswith("version-")]
+    first = versions[-1] if versions else len(names)
+    return names[:first], names[first:]
+
+
+def _next_number(names: list[str]) -> str:
+    """A number above those of all folders so far, also if a writer's clock is late."""
+    newest = int(names[-1].split("-")[1]) if names else 0
+    return f"{max(time.time_ns(), newest + 1):020d}"
+
+
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that make up the table at ``path``: its newest version and what was appended since."""
+    return [f"{path}/{name}" for name in _split(_folders(spark, path))[1]]
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders of earlier versions, which only readers that began before the last change still use.
+
+    Nothing here removes them: the table's owner does, once those readers are done.
+    """
+    return [f"{path}/{name}" for name in _split(_folders(spark, path))[0]]
 
 
 def has_table(spark: SparkSession, path: str) -> bool:
     """Whether :func:`replace_table` has stored a table at ``path``."""
-    return bool(_versions(spark, path))
+    return bool(current_folders(spark, path))
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The newest complete version of the table at ``path``; no rows if there is none."""
-    versions = _versions(spark, path)
-    return read_stored(spark, versions[-1], schema) if versions else spark.createDataFrame([], schema)
+    """The table at ``path`` as it is now; no rows if there is none."""
+    folders = current_folders(spark, path)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -86,6 +120,21 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
 
     The new version is written beside the old one and becomes current once it is
     complete.  A failed write leaves the old table as it was, and ``df`` may
-    itself be read from it.  Old versions stay until their owner removes them.
+    itself be read from it.  See :func:`superseded_folders` for old versions.
+    """
+    number = _next_number(_folders(df.sparkSession, path))
+    return store_and_read(df, f"{path}/version-{number}")
+
+
+def append_to_table(df: DataFrame, path: str) -> DataFrame:
+    """Add the rows of ``df`` to the table at ``path`` and return the whole table as stored.
+
+    Only the new rows are written, to a folder of their own, in as few files as their
+    size asks for.  They belong to the table once the folder is complete, so a failed
+    append leaves the table as it was.  Appends may run side by side; a replacement that
+    starts while an append is running may leave its rows out.
     """
-    return store_and_read(df, f"{path}/version-{time.time_ns():020d}")
+    spark = df.sparkSession
+    names = _folders(spark, path)
+    write_table(df.hint("rebalance"), f"{path}/append-{_next_number(names)}-{uuid.uuid4().hex}")
+    return read_current(spark, path, df.schema)

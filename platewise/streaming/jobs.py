@@ -9,13 +9,12 @@ under ``location`` and read back with the matching ``read_*`` function.
 * Clean lines are appended through the file sink, whose commit log makes each
   micro-batch land exactly once.
 * Clean records, hourly counts and courier counts are tables updated in
-  place: every micro-batch writes its new or changed rows to its own epoch
-  folder (see :mod:`platewise.streaming.epochs`) and readers take the latest
-  row per key.
-* Delivered revenue per day matches the line stream with the record stream
-  in a stream-stream join; lines and records may arrive in any order, so
-  the join keeps both sides in its state store (use the RocksDB state store
-  provider for large histories).
+  place: micro-batches write their new or changed rows, and each run ends by
+  merging them into a stored table with one row per key (see
+  :mod:`platewise.streaming.epochs`).
+* Delivered revenue per day matches lines with dispatch records, which may arrive
+  in any order.  Each micro-batch joins its new rows with what earlier ones stored,
+  so the stream itself keeps no state.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ from platewise.operators.pricing import PRICES
 from platewise.sources.schemas import CLEAN_CUSTOMER_ORDERS
 from platewise.sources.store import new_location
 from platewise.sources.tables import read_table
-from platewise.streaming.epochs import epoch_writer, latest_per_key, sum_per_key
+from platewise.streaming.epochs import KeyedTable, epoch_writer, read_epochs
 from platewise.streaming.sources import stream_table
 
 
@@ -70,19 +69,23 @@ def read_clean_lines(spark: SparkSession, location: str) -> DataFrame:
 
 # Clean records, one current row per order --------------------------------------
 
+def _current_records(location: str) -> KeyedTable:
+    return KeyedTable(location, ["order_id"], order="_arrival")
+
+
 def run_clean_records(spark: SparkSession, folder: str, location: str,
                       max_files_per_trigger: int | None = None) -> None:
     """Merge the clean versions of newly arrived dispatch records by order."""
     raw = stream_table(spark, folder, "runner_orders", max_files_per_trigger)
     cleaned = clean_runner_orders(raw, keep=["_arrival"])
-    _finish(_start(cleaned, location, "clean_records",
-                   foreach_batch=epoch_writer(f"{location}/changes")))
+    table = _current_records(location)
+    _finish(_start(cleaned, location, "clean_records", foreach_batch=table.write))
+    table.merge(spark)
 
 
 def read_clean_records(spark: SparkSession, location: str) -> DataFrame:
     """The current record of each order: its latest arrival."""
-    latest = latest_per_key(spark, f"{location}/changes", ["order_id"], F.col("_arrival"))
-    return latest.select(
+    return _current_records(location).read(spark).select(
         "order_id", "runner_id", "pickup_time", "distance_km", "duration_min", "cancellation"
     )
 
@@ -101,13 +104,13 @@ def run_hourly_line_counts(spark: SparkSession, folder: str, location: str,
     counts = lines.groupBy(F.window("order_time", "1 hour").alias("window")).agg(
         F.count("*").alias("pizzas")
     ).select("window.start", "window.end", "pizzas")
-    _finish(_start(counts, location, "hourly_lines", mode="update",
-                   foreach_batch=epoch_writer(f"{location}/changes")))
+    table = KeyedTable(location, ["start"])
+    _finish(_start(counts, location, "hourly_lines", mode="update", foreach_batch=table.write))
+    table.merge(spark)
 
 
 def read_hourly_line_counts(spark: SparkSession, location: str) -> DataFrame:
-    latest = latest_per_key(spark, f"{location}/changes", ["start"])
-    return latest.select(
+    return KeyedTable(location, ["start"]).read(spark).select(
         F.col("start").alias("window_start"), F.col("end").alias("window_end"), "pizzas"
     )
 
@@ -121,12 +124,13 @@ def run_runner_delivery_counts(spark: SparkSession, folder: str, location: str,
         F.count(F.when(F.col("cancellation").isNull(), 1)).alias("delivered"),
         F.count("cancellation").alias("cancelled"),
     )
-    _finish(_start(counts, location, "runner_counts", mode="update",
-                   foreach_batch=epoch_writer(f"{location}/changes")))
+    table = KeyedTable(location, ["runner_id"])
+    _finish(_start(counts, location, "runner_counts", mode="update", foreach_batch=table.write))
+    table.merge(spark)
 
 
 def read_runner_delivery_counts(spark: SparkSession, location: str) -> DataFrame:
-    return latest_per_key(spark, f"{location}/changes", ["runner_id"])
+    return KeyedTable(location, ["runner_id"]).read(spark)
 
 
 # Delivered revenue per day ----------------------------------------------------
@@ -134,7 +138,14 @@ def read_runner_delivery_counts(spark: SparkSession, location: str) -> DataFrame
 def run_delivered_revenue_by_day(spark: SparkSession, folder: str, location: str,
                                  prices: Mapping[str, int] = PRICES,
                                  max_files_per_trigger: int | None = None) -> None:
-    """Match arriving lines with arriving delivered records; add up per day."""
+    """Match arriving lines with arriving dispatch records; add up per day.
+
+    A micro-batch holds new lines, new records or both.  It stores which orders have a
+    record (``records``), and what became of the lines it looked at (``outcomes``): totals
+    per day of delivered lines, and totals per order of lines whose record is still to
+    come.  Only the latter are looked at again, with the next micro-batch.  All of this
+    follows from the micro-batch and the ones before it, so a replay stores the same.
+    """
     names = read_table(spark, folder, "pizza_names")
     lines = clean_customer_orders(
         stream_table(spark, folder, "customer_orders", max_files_per_trigger)
@@ -142,25 +153,40 @@ def run_delivered_revenue_by_day(spark: SparkSession, folder: str, location: str
         "order_id",
         F.to_date("order_time").alias("order_date"),
         F.coalesce(price_of(F.col("pizza_name"), prices), F.lit(0)).alias("price"),
+        F.lit(None).cast("boolean").alias("delivered"),
     )
-    delivered = clean_runner_orders(
+    records = clean_runner_orders(
         stream_table(spark, folder, "runner_orders", max_files_per_trigger)
-    ).where(F.col("cancellation").isNull()).select("order_id")
-    matched = lines.join(delivered, "order_id")
-    write = epoch_writer(f"{location}/increments")
-
-    def add_up(batch: DataFrame, epoch_id: int) -> None:
-        per_day = batch.groupBy("order_date").agg(
-            F.count("*").alias("delivered_pizzas"), F.sum("price").alias("revenue")
+    ).select("order_id", F.col("cancellation").isNull().alias("delivered"))
+    arrivals = lines.unionByName(records, allowMissingColumns=True).where(F.col("order_id").isNotNull())
+    write_records, write_outcomes = epoch_writer(f"{location}/records"), epoch_writer(f"{location}/outcomes")
+
+    def match(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        write_records(batch.where("delivered IS NOT NULL").select("order_id", "delivered"), epoch_id)
+        known = read_epochs(spark, f"{location}/records").where(F.col("epoch") <= epoch_id).drop("epoch")
+        open_lines = batch.where("delivered IS NULL").groupBy("order_id", "order_date").agg(
+            F.count("*").alias("pizzas"), F.sum("price").alias("revenue")
         )
-        write(per_day, epoch_id)
+        earlier = read_epochs(spark, f"{location}/outcomes") if epoch_id else None
+        if earlier is not None:
+            waiting = earlier.where((F.col("epoch") == epoch_id - 1) & F.col("order_id").isNotNull())
+            open_lines = open_lines.unionByName(waiting.drop("epoch"))
+        settled = open_lines.join(known, "order_id", "left").where("delivered OR delivered IS NULL")
+        outcomes = settled.groupBy(
+            F.when(F.col("delivered").isNull(), F.col("order_id")).alias("order_id"), "order_date"
+        ).agg(F.sum("pizzas").alias("pizzas"), F.sum("revenue").alias("revenue"))
+        write_outcomes(outcomes, epoch_id)
 
-    _finish(_start(matched, location, "delivered_revenue", foreach_batch=add_up))
+    _finish(_start(arrivals, location, "delivered_revenue", foreach_batch=match))
 
 
 def read_delivered_revenue_by_day(spark: SparkSession, location: str) -> DataFrame:
-    return sum_per_key(spark, f"{location}/increments", ["order_date"],
-                       ["delivered_pizzas", "revenue"])
+    """Per day, the sum of what the micro-batches found delivered."""
+    delivered = spark.read.parquet(f"{location}/outcomes").where(F.col("order_id").isNull())
+    return delivered.groupBy("order_date").agg(
+        F.sum("pizzas").alias("delivered_pizzas"), F.sum("revenue").alias("revenue")
+    )
 
 
 # Ready-to-run jobs over a folder, each in a fresh location ----------------------

@@ -6,16 +6,19 @@ from platewise.operators import (
     cleaning_sql,
     couriers_sql,
     ingredients_sql,
+    intake_sql,
     loyalty_sql,
     orders_sql,
     pricing_sql,
     tables_sql,
+    trips_sql,
+    visits_sql,
 )
 from platewise.plans import jobs
 from platewise.streaming import jobs as stream_jobs
 
 SQL_MODULES = (loyalty_sql, orders_sql, couriers_sql, ingredients_sql, pricing_sql,
-               cleaning_sql, tables_sql)
+               cleaning_sql, tables_sql, visits_sql, trips_sql, intake_sql)
 
 
 def batch_cases() -> dict:
