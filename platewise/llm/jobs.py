@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from platewise.llm import lm_scoring as lm
 from platewise.llm import (
     decontamination,
+    jaccard,
     language,
     licenses,
     line_dedup,
@@ -105,3 +106,8 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that nearly repeat in another document."""
     return passages.near_passages(_read(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document by links between similar sets of four-word shingles."""
+    return jaccard.similar_documents(_read(spark, folder, "documents"))
