@@ -26,7 +26,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.blocks import Block, hashes, mix, sequence_hashes, split_words, text_blocks
@@ -39,6 +40,13 @@ MORE_ORDERS, LEADERS = 2, 4
 #: Most n-grams whose frequency every task knows (16 bytes each).
 MAX_FREQUENT = 1 << 20
 
+#: An n-gram's hash has 50 bits, which leaves 14 of a number for its row in a block.
+ROW_BITS = 14
+MEMBER = np.uint64((1 << 64 - ROW_BITS) - 1)
+
+#: Bits of the filter that tells tasks which documents to look at again: 8 MB at any number of documents.
+FILTER_BITS = 1 << 26
+
 #: An n-gram is counted as frequent if it occurs so often among so many n-grams of a task.
 FREQUENT, WITHIN = 4, 1 << 22
 
@@ -57,7 +65,7 @@ def _ngrams(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
         place = np.arange(len(row)) - np.repeat(np.cumsum(starts) - starts, starts)
         rows.append(row)
         found.append(mix(sequence_hashes(each, n)[first[row] + place] + np.uint64(n)))
-    return np.concatenate(rows), np.concatenate(found)
+    return np.concatenate(rows), np.concatenate(found) & MEMBER
 
 
 class Sets:
@@ -65,11 +73,9 @@ class Sets:
 
     def __init__(self, block: Block, width: int):
         rows, values = _ngrams(block, width)
-        order = np.lexsort((values, rows))
-        rows, values = rows[order], values[order]
-        new = np.ones(len(rows), bool)
-        new[1:] = (rows[1:] != rows[:-1]) | (values[1:] != values[:-1])
-        self.rows, self.values = rows[new], values[new]
+        keys = np.sort(rows.astype(np.uint64) << np.uint64(64 - ROW_BITS) | values)
+        keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
+        self.rows, self.values = (keys >> np.uint64(64 - ROW_BITS)).astype(np.int64), keys & MEMBER
         self.sizes = np.bincount(self.rows, minlength=len(block))
 
     def reduce(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
@@ -79,18 +85,34 @@ class Sets:
             out[filled] = operation.reduceat(values, (np.cumsum(self.sizes) - self.sizes)[filled])
         return out.view(np.int64)
 
-    def prefixes(self, order: int, frequent: tuple[np.ndarray, np.ndarray], lengths: np.ndarray) -> pa.Array:
+    def prefixes(self, order: int, frequent: Frequent, lengths: np.ndarray) -> pa.Array:
         """The first ``lengths`` members of each set under token order number ``order``."""
-        known, ranks = frequent
-        key = _shuffled(self.values, order) >> np.uint64(8)
-        if len(known):
-            place = np.minimum(np.searchsorted(known, self.values), len(known) - 1)
-            key |= np.where(known[place] == self.values, ranks[place], 0).astype(np.uint64) << np.uint64(56)
-        members = self.values[np.lexsort((key, self.rows))]
+        key = _shuffled(self.values, order) >> np.uint64(ROW_BITS + 6) | frequent.ranks(self.values) << np.uint64(58 - ROW_BITS)
+        key |= self.rows.astype(np.uint64) << np.uint64(64 - ROW_BITS)
+        members = self.values[np.argsort(key, kind="stable")]
         number = np.arange(len(members)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
         return _lists(members[number < lengths[self.rows]], lengths)
 
 
+class Frequent:
+    """Frequent n-grams and a rank from 1 to 63 by their frequency."""
+
+    def __init__(self, ngrams: np.ndarray, ranks: np.ndarray):
+        order = np.argsort(ngrams)
+        self.known, self.rank = ngrams[order], ranks[order].astype(np.uint64)
+        self.may_be = np.zeros(1 << 22, bool)
+        self.may_be[self.known & np.uint64(len(self.may_be) - 1)] = True
+
+    def ranks(self, values: np.ndarray) -> np.ndarray:
+        """The rank of each n-gram; 0 if it is not frequent."""
+        out = np.zeros(len(values), np.uint64)
+        asked = np.flatnonzero(self.may_be[values & np.uint64(len(self.may_be) - 1)])
+        if len(asked):
+            place = np.minimum(np.searchsorted(self.known, values[asked]), len(self.known) - 1)
+            out[asked] = np.where(self.known[place] == values[asked], self.rank[place], 0)
+        return out
+
+
 def _shuffled(values: np.ndarray, number: int) -> np.ndarray:
     return mix(values + np.uint64((number + 1) * 0x9E3779B97F4A7C15 % (1 << 64)))
 
@@ -100,18 +122,41 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(ends, values.view(np.int64))
 
 
-def _by_block(make: Callable[[Block], dict]) -> Callable:
-    """A function for mapInArrow that turns each block of texts into columns."""
+def _by_block(make: Callable[[Block], dict], wanted: Broadcast | None = None) -> Callable:
+    """A function for mapInArrow that turns each block of texts into columns.
+
+    ``wanted`` is a filter from :func:`_filter`, for documents that have their ``bit``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(rows for batch in batches for rows in cut(batch)):
             yield pa.record_batch(make(block))
 
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        if wanted is not None:
+            bit = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((wanted.value[bit >> 6] >> (bit & 63).astype(np.uint64) & np.uint64(1)) == 1))
+        for first in range(0, batch.num_rows, 1 << ROW_BITS):
+            yield batch.slice(first, 1 << ROW_BITS)
+
     return run
 
 
-def frequent_ngrams(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent n-grams, sorted by hash, with a rank from 1 to 63 by their frequency.
+def _bit() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+
+
+def _filter(ids: DataFrame) -> Broadcast:
+    """A bit for each ``doc_id``, in a table of fixed size; now and then other documents share a bit."""
+    bits = ids.select(_bit().alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
+    words = bits.agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits")).toArrow()
+    table = np.zeros(FILTER_BITS >> 6, np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return ids.sparkSession.sparkContext.broadcast(table.view(np.uint64))
+
+
+def frequent_ngrams(documents: DataFrame, width: int) -> Frequent:
+    """The most frequent n-grams.
 
     Each task reports the n-grams that repeat among some millions of its own, which no n-gram of
     a high overall frequency can escape everywhere.  At most :data:`MAX_FREQUENT` are kept.  They only
@@ -140,25 +185,20 @@ def frequent_ngrams(documents: DataFrame, width: int) -> tuple[np.ndarray, np.nd
     per_rank = sorted(counted.groupBy("rank").count().collect(), reverse=True)
     totals = np.cumsum([r["count"] for r in per_rank])
     kept = [r["rank"] for r, total in zip(per_rank, totals, strict=True) if total <= MAX_FREQUENT]
-    if not kept:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint8)
-    table = counted.where(F.col("rank") >= min(kept)).select("ngram", "rank").toArrow()
-    ngrams = table["ngram"].to_numpy().view(np.uint64)
-    order = np.argsort(ngrams)
-    return ngrams[order], table["rank"].to_numpy()[order].astype(np.uint8)
+    table = counted.where(F.col("rank") >= min(kept, default=99)).select("ngram", "rank").toArrow()
+    return Frequent(table["ngram"].to_numpy().view(np.uint64), table["rank"].to_numpy())
 
 
-def _least_shared(size: np.ndarray, percent: int) -> np.ndarray:
-    """The members that a set of this size shares with any similar one, at least."""
-    return -(-size * percent // 100)
+def _prefix_lengths(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """So many members that a similar set cannot have all it shares behind them."""
+    return np.where(sizes > 0, sizes + sizes * -percent // 100 + 1, 0)
 
 
-def _signatures(documents: DataFrame, width: int, percent: int, frequent) -> DataFrame:
+def _signatures(documents: DataFrame, width: int, percent: int, frequent: Broadcast) -> DataFrame:
     """``size``, a digest in two halves, smallest hashes and first-order prefix of each row's set."""
 
     def sign(block: Block) -> dict:
         sets = Sets(block, width)
-        lengths = np.where(sets.sizes > 0, sets.sizes - _least_shared(sets.sizes, percent) + 1, 0)
         least = [sets.reduce(np.minimum, _shuffled(sets.values, -2 - k)) for k in range(LEADERS)]
         return {
             "doc_id": block.column("doc_id"),
@@ -166,24 +206,19 @@ def _signatures(documents: DataFrame, width: int, percent: int, frequent) -> Dat
             "digest": sets.reduce(np.add, _shuffled(sets.values, 100)),
             "digest2": sets.reduce(np.add, _shuffled(sets.values, 101)),
             "least": _lists(np.stack(least, axis=1).reshape(-1), np.full(len(block), LEADERS)),
-            "prefix": sets.prefixes(0, frequent.value, lengths),
+            "prefix": sets.prefixes(0, frequent.value, _prefix_lengths(sets.sizes, percent)),
         }
 
     columns = "size int, digest long, digest2 long, least array<long>, prefix array<long>"
     return documents.mapInArrow(_by_block(sign), f"{_id_column(documents)}, {columns}")
 
 
-def _whole_sets(documents: DataFrame, width: int, percent: int, frequent) -> DataFrame:
-    """The members of each row's set, and its prefixes under the further orders."""
-
-    def list_members(block: Block) -> dict:
-        sets = Sets(block, width)
-        lengths = np.where(sets.sizes > 0, sets.sizes - _least_shared(sets.sizes, percent) + 1, 0)
-        prefixes = {f"prefix{k}": sets.prefixes(k, frequent.value, lengths) for k in range(1, MORE_ORDERS + 1)}
-        return {"doc_id": block.column("doc_id"), "members": _lists(sets.values, sets.sizes), **prefixes}
-
-    prefixes = ", ".join(f"prefix{k} array<long>" for k in range(1, MORE_ORDERS + 1))
-    return documents.mapInArrow(_by_block(list_members), f"{_id_column(documents)}, members array<long>, {prefixes}")
+def _of_documents(documents: DataFrame, pairs: DataFrame, make: Callable[[Block], dict], columns: str) -> DataFrame:
+    """Columns of the documents in ``pairs``, stored. The texts are read again, but not shuffled."""
+    wanted = _filter(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    run = _by_block(lambda block: {"doc_id": block.column("doc_id"), **make(block)}, wanted)
+    made = documents.withColumn("bit", _bit()).mapInArrow(run, f"{_id_column(documents)}, {columns}")
+    return store_and_read(made, name="ngram-sets")
 
 
 def _id_column(documents: DataFrame) -> str:
@@ -198,15 +233,33 @@ def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that pass the filters of all further orders and then the comparison of whole sets."""
-    further = [f"prefix{k}" for k in range(1, MORE_ORDERS + 1)]
-    for prefix in further:
-        pairs = _with_both(pairs, sets, prefix).where(F.arrays_overlap(f"a_{prefix}", f"b_{prefix}")).select("a", "b")
-    whole = _with_both(pairs.distinct(), sets, "members")
+def _share_prefixes(pairs: DataFrame, documents: DataFrame, width: int, percent: int, frequent: Broadcast) -> DataFrame:
+    """The pairs that share a prefix member under every further order too."""
+    names = [f"prefix{k}" for k in range(1, MORE_ORDERS + 1)]
+
+    def prefixes(block: Block) -> dict:
+        sets = Sets(block, width)
+        lengths = _prefix_lengths(sets.sizes, percent)
+        return {name: sets.prefixes(k, frequent.value, lengths) for k, name in enumerate(names, 1)}
+
+    of_documents = _of_documents(documents, pairs, prefixes, ", ".join(f"{name} array<long>" for name in names))
+    for name in names:
+        both = _with_both(pairs, of_documents, name)
+        pairs = both.where(F.arrays_overlap(f"a_{name}", f"b_{name}")).select("a", "b").distinct()
+    return store_and_read(pairs, name="ngram-candidates")
+
+
+def _similar(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar."""
+
+    def members(block: Block) -> dict:
+        sets = Sets(block, width)
+        return {"members": _lists(sets.values, sets.sizes)}
+
+    whole = _with_both(pairs, _of_documents(documents, pairs, members, "members array<long>"), "members")
     shared = F.size(F.array_intersect("a_members", "b_members")).cast("long")
     union = F.size("a_members") + F.size("b_members") - shared
-    return whole.where(shared * 100 >= union * percent).select("a", "b")
+    return store_and_read(whole.where(shared * 100 >= union * percent).select("a", "b").distinct(), name="ngram-links")
 
 
 def _leader_pairs(signed: DataFrame) -> DataFrame:
@@ -261,15 +314,16 @@ def similar_documents(documents: DataFrame, width: int = 4, percent: int = 85) -
     single = named.join(copies.select("doc_id", *digest), ["doc_id", *digest], "left_anti")
 
     entries = single.select("doc_id", "size", F.posexplode("prefix").alias("place", "member"))
-    shared = entries.groupBy("member").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    entries = entries.join(shared.where("least < most").select("member"), "member")
-    entries = store_and_read(entries, name="shared-prefixes")
-    to_compare = documents.join(entries.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = store_and_read(_whole_sets(to_compare, width, percent, frequent), name="ngram-sets")
+    together = Window.partitionBy("member")
+    entries = entries.withColumn("other", F.min("doc_id").over(together) < F.max("doc_id").over(together))
+    entries = store_and_read(entries.where("other").drop("other"), name="shared-prefixes")
 
-    links = store_and_read(_similar(_leader_pairs(single), sets, percent), name="leader-links")
+    leaders = store_and_read(_leader_pairs(single), name="leaders")
+    links = _similar(leaders, documents, width, percent)
     groups = components(links).select(F.col("node").alias("doc_id"), "root")
-    further = _similar(_prefix_pairs(entries, groups, percent), sets, percent)
+    candidates = store_and_read(_prefix_pairs(entries, groups, percent), name="ngram-candidates")
+    candidates = _share_prefixes(candidates, documents, width, percent, frequent)
+    further = _similar(candidates, documents, width, percent)
     every = links.unionAll(further).unionAll(copies.select("a", F.col("doc_id").alias("b")))
     linked = components(every).select(F.col("node").alias("doc_id"), F.col("root").alias("component_id"))
     return signed.join(linked, "doc_id", "left").select(
