@@ -263,37 +263,52 @@ def _similar(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -
 
 
 def _leader_pairs(signed: DataFrame) -> DataFrame:
-    """Each document with the least one that has the same smallest hash, for every such hash."""
+    """Each document with the least one that has the same smallest hash, if a second one agrees too."""
     least = signed.select("doc_id", F.posexplode("least").alias("number", "hash"))
     leaders = least.groupBy("number", "hash").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
     leaders = leaders.where("a < last").drop("last")
-    return least.join(leaders, ["number", "hash"]).where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    pairs = least.join(leaders, ["number", "hash"]).where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    equal = F.zip_with("a_least", "b_least", lambda one, other: F.when(one == other, 1).otherwise(0))
+    agreeing = F.aggregate(equal, F.lit(0), lambda total, one: total + one) >= 2
+    return _with_both(pairs, signed, "least").where(agreeing).select("a", "b").distinct()
 
 
 def _prefix_pairs(entries: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs from different groups that share a prefix member.
 
-    The smaller document of a pair needs the member in an even shorter prefix.  Groups that share a member
-    are paired first, so a large group meets only what is not in it yet.
+    The members behind the shared one limit how many two sets can have in common, and so the size of the
+    other set: its ``reach``.  Groups that share a member are paired first, by the bounds of their documents,
+    so a large group meets only what is not in it yet.
     """
-    grouped = entries.join(groups, "doc_id", "left").withColumn("group", F.coalesce("root", "doc_id")).drop("root")
-    shorter = F.col("size") - F.ceil(F.col("size") * (2 * percent) / (100 + percent)) + 1
-    grouped = grouped.withColumn("leads", F.col("place") < shorter)
-    in_groups = grouped.groupBy("member", "group").agg(F.max("leads").alias("leads"))
-    met = in_groups.where("leads").select("member", F.col("group").alias("one")).join(
-        in_groups.select("member", F.col("group").alias("two")), "member"
-    ).where("one <> two")
-    own = lambda name, side: grouped.select(
-        "member", F.col("group").alias(name), *[F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "size", "place", "leads")]
+    reach = F.floor((F.col("size") - F.col("place")) * (100 + percent) / percent) - F.col("size")
+    grouped = entries.join(groups, "doc_id", "left").select(
+        "member", "doc_id", "size", reach.alias("reach"), F.coalesce("root", "doc_id").alias("group")
     )
-    pairs = met.join(own("one", "a").where("a_leads"), ["member", "one"]).join(own("two", "b"), ["member", "two"])
-    left = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
-    fits = (
-        (F.col("a_size") <= F.col("b_size"))
-        & (F.col("a_size") * 100 >= F.col("b_size") * percent)
-        & (left * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent)
-    )
-    return pairs.where(fits).select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct()
+    smaller = grouped.where("reach >= size")
+
+    def bounds(side: str, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("member", F.col("group").alias(side)).agg(
+            F.min("size").alias(f"{side}_low"), F.max("size").alias(f"{side}_high"), F.max("reach").alias(f"{side}_reach")
+        )
+
+    def fits(low: str, high: str, reach: str, other_low: str, other_high: str, other_reach: str) -> Column:
+        """Whether a set within the first bounds may be similar to one within the others, which is not smaller."""
+        low, high, other_low = F.col(low), F.col(high), F.col(other_low)
+        sizes = (low <= F.col(other_high)) & (high * 100 >= other_low * percent)
+        return sizes & (other_low <= F.col(reach)) & (low <= F.col(other_reach))
+
+    two = ("two_low", "two_high", "two_reach")
+    met = bounds("one", smaller).join(bounds("two", grouped), "member").where("one <> two")
+    met = met.where(fits("one_low", "one_high", "one_reach", *two)).select("member", "one", "two", *two)
+
+    def own(group: str, side: str, rows: DataFrame) -> DataFrame:
+        named = [F.col(c).alias(f"{side}_{c}") for c in ("size", "reach")]
+        return rows.select("member", F.col("group").alias(group), F.col("doc_id").alias(side), *named)
+
+    a = ("a_size", "a_size", "a_reach")
+    pairs = met.join(own("one", "a", smaller), ["member", "one"]).where(fits(*a, *two))
+    pairs = pairs.join(own("two", "b", grouped), ["member", "two"]).where(fits(*a, "b_size", "b_size", "b_reach"))
+    return pairs.select("a", "b").distinct()
 
 
 def similar_documents(documents: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
