@@ -234,18 +234,27 @@ def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
 
 
 def _share_prefixes(pairs: DataFrame, documents: DataFrame, width: int, percent: int, frequent: Broadcast) -> DataFrame:
-    """The pairs that share a prefix member under every further order too."""
+    """The pairs that share enough of their prefixes under every further order too.
+
+    Of two prefixes, one ends first.  What the sets share up to there is in both prefixes, and what they
+    share behind it is at most the rest of that set.
+    """
     names = [f"prefix{k}" for k in range(1, MORE_ORDERS + 1)]
 
     def prefixes(block: Block) -> dict:
         sets = Sets(block, width)
         lengths = _prefix_lengths(sets.sizes, percent)
-        return {name: sets.prefixes(k, frequent.value, lengths) for k, name in enumerate(names, 1)}
+        made = {name: sets.prefixes(k, frequent.value, lengths) for k, name in enumerate(names, 1)}
+        return {"size": sets.sizes, **made}
 
-    of_documents = _of_documents(documents, pairs, prefixes, ", ".join(f"{name} array<long>" for name in names))
+    columns = ", ".join(["size long", *(f"{name} array<long>" for name in names)])
+    of_documents = _of_documents(documents, pairs, prefixes, columns)
     for name in names:
-        both = _with_both(pairs, of_documents, name)
-        pairs = both.where(F.arrays_overlap(f"a_{name}", f"b_{name}")).select("a", "b").distinct()
+        both = _with_both(pairs, of_documents, "size", name)
+        rest = F.greatest(*[F.col(f"{side}_size") - F.size(f"{side}_{name}") for side in "ab"])
+        most = F.size(F.array_intersect(f"a_{name}", f"b_{name}")) + rest
+        enough = most * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent
+        pairs = both.where(enough).select("a", "b").distinct()
     return store_and_read(pairs, name="ngram-candidates")
 
 
@@ -326,14 +335,18 @@ def similar_documents(documents: DataFrame, width: int = 4, percent: int = 85) -
     equal = named.groupBy(*digest).agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
     copies = named.select("doc_id", *digest).join(equal.where("a < last").drop("last"), digest).where("a < doc_id")
     copies = store_and_read(copies, name="equal-sets")
-    single = named.join(copies.select("doc_id", *digest), ["doc_id", *digest], "left_anti")
 
-    entries = single.select("doc_id", "size", F.posexplode("prefix").alias("place", "member"))
+    def distinct_sets(column: str) -> DataFrame:
+        """One row for each set, with the least ``doc_id`` that has it."""
+        first = named.groupBy(*digest).agg(F.min(F.struct("doc_id", column)).alias("first"))
+        return first.select("size", "first.*")
+
+    entries = distinct_sets("prefix").select("doc_id", "size", F.posexplode("prefix").alias("place", "member"))
     together = Window.partitionBy("member")
     entries = entries.withColumn("other", F.min("doc_id").over(together) < F.max("doc_id").over(together))
     entries = store_and_read(entries.where("other").drop("other"), name="shared-prefixes")
 
-    leaders = store_and_read(_leader_pairs(single), name="leaders")
+    leaders = store_and_read(_leader_pairs(distinct_sets("least")), name="leaders")
     links = _similar(leaders, documents, width, percent)
     groups = components(links).select(F.col("node").alias("doc_id"), "root")
     candidates = store_and_read(_prefix_pairs(entries, groups, percent), name="ngram-candidates")
