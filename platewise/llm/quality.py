@@ -124,7 +124,7 @@ def judge(documents: DataFrame, labels: DataFrame, threshold: float = 0.5, max_l
     """The rows of ``documents`` with their statistics and verdict in one column, ``quality``.
 
     Its fields are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
-    ``n_repeat_words``, ``base_failed``, ``score`` and ``kept``.
+    ``n_repeat_words``, ``base_failed``, ``kept`` and ``score``.
     """
     model = documents.sparkSession.sparkContext.broadcast(train(documents, labels, max_labels))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -135,11 +135,11 @@ def judge(documents: DataFrame, labels: DataFrame, threshold: float = 0.5, max_l
             failed = (s["n_words"] < MIN_WORDS) | (100 * s["n_repeat_words"] > 50 * s["n_words"])
             score = model.value.probability(_features(s))
             fields = {c: pa.array(s[c].astype(np.int64)) for c in counts}
-            fields |= {"base_failed": pa.array(failed), "score": pa.array(score), "kept": pa.array(~failed & (score >= threshold))}
+            fields |= {"base_failed": pa.array(failed), "kept": pa.array(~failed & (score >= threshold)), "score": pa.array(score)}
             quality = pa.StructArray.from_arrays(list(fields.values()), list(fields))
             kept = [c for c in block.rows.schema.names if c != "quality"]
             yield pa.record_batch([*(block.column(c) for c in kept), quality], [*kept, "quality"])
 
     verdict = T.StructType([T.StructField(c, T.LongType()) for c in counts])
-    verdict.add("base_failed", "boolean").add("score", "double").add("kept", "boolean")
+    verdict.add("base_failed", "boolean").add("kept", "boolean").add("score", "double")
     return documents.mapInArrow(verdicts, T.StructType([*documents.drop("quality").schema, T.StructField("quality", verdict)]))
