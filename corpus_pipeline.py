@@ -16,15 +16,27 @@ from platewise.llm import decontamination, line_dedup, packing, quality, simhash
 from platewise.sources.store import store_and_read
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns as one, so that no operator's columns clash with them."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others, F.lit(0).alias("pipeline filler")).alias("other columns"))
+
+
+def _together(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, with the text as an operator left it."""
+    whole = ("doc_id", "text")
+    return kept.select([F.col(c) if c in whole else F.col("other columns")[c].alias(c) for c in docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    judged = quality.judge(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return judged.where("quality.kept").select(docs.columns)
+    judged = quality.judge(_apart(docs), spark.read.parquet(f"{folder}/labels.parquet"))
+    return _together(judged.where("quality.kept"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep only the earliest of equal or nearly equal lines."""
-    return line_dedup.drop_repeated_lines(docs).select(docs.columns)
+    return _together(line_dedup.drop_repeated_lines(_apart(docs)), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,16 +46,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     one id, or without an id, are documents of their own; a missing id comes last.
     """
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.unhex(F.md5("text")).alias("digest"))
-    keyed = docs.withColumn("row", row)
+    keyed = _apart(docs).withColumn("row", row)
     grouped = simhash.near_duplicates(keyed.select(F.col("row").alias("doc_id"), "text"), shingle=3, max_bits=3)
     first = grouped.where("doc_id = component_id").select(F.col("doc_id").alias("row")).distinct()
-    return keyed.join(first, "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
+    return _together(keyed.join(first, "row", "left_semi").dropDuplicates(["row"]), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark item."""
-    found = decontamination.find_benchmarks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.where(F.size("items") == 0).select(docs.columns)
+    found = decontamination.find_benchmarks(_apart(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _together(found.where(F.size("items") == 0), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -314,3 +314,22 @@ def order_line_ingredients(
     )
     numbered = _numbered_lines(texts).join(names, "pizza_id", "left")
     return numbered.select("order_id", "pizza_number_in_order", "pizza_name", "ingredients")
+
+
+def popular_custom_pizzas(lines: DataFrame, per_mille: int = 1) -> DataFrame:
+    """Changed pizzas that make up at least ``per_mille`` thousandths of all changed lines.
+
+    A custom pizza is a type with its removed and added toppings in any order; a topping
+    listed twice differs from one listed once.  Equal texts are counted first, so ids are
+    parsed once per spelling of a change and not once per line.  The counts are exact.
+    """
+    spelled = lines.groupBy("pizza_id", "exclusions", "extras").agg(F.count("*").alias("n"))
+
+    def ids(column: str) -> Column:
+        listed = F.array_join(F.array_sort(text.id_list(F.col(column))).cast("array<string>"), ", ")
+        return F.coalesce(listed, F.lit("")).alias(column)
+
+    changed = spelled.select("pizza_id", ids("exclusions"), ids("extras"), "n").where("exclusions <> '' OR extras <> ''")
+    counts = changed.groupBy("pizza_id", "exclusions", "extras").agg(F.sum("n").alias("lines_estimate"))
+    all_changed = counts.select(F.sum("lines_estimate")).scalar()
+    return counts.where(F.col("lines_estimate") * 1000 >= all_changed * per_mille)

@@ -102,3 +102,17 @@ SELECT n.order_id, CAST(n.pizza_number_in_order AS BIGINT) AS pizza_number_in_or
 FROM numbered n
 LEFT JOIN pizza_names pn ON n.pizza_id = pn.pizza_id
 LEFT JOIN texts x ON x.order_id = n.order_id AND x.pizza_number_in_order = n.pizza_number_in_order"""
+
+
+def _sorted_ids(column: str) -> str:
+    """SQL for the ids of a change list in ascending order as text, '' if none."""
+    return f"COALESCE(array_to_string(list_sort({id_list(column)}), ', '), '')"
+
+
+# Custom pizzas with a thousandth of the changed lines or more.
+POPULAR_CUSTOM_PIZZAS = f"""WITH {CLEAN_LINES_CTE},
+changed AS (
+    SELECT pizza_id, {_sorted_ids('exclusions')} AS removed, {_sorted_ids('extras')} AS added FROM clean_lines)
+SELECT pizza_id, removed AS exclusions, added AS extras, COUNT(*) AS lines_estimate
+FROM changed WHERE removed <> '' OR added <> '' GROUP BY ALL
+HAVING COUNT(*) * 1000 >= (SELECT COUNT(*) FROM changed WHERE removed <> '' OR added <> '')"""

@@ -394,6 +394,10 @@ def topping_usage_ranked(spark: SparkSession, folder: str) -> DataFrame:
     return ingredients.topping_usage_ranked(_lines(t), _records(t), t.pizza_recipes, t.pizza_toppings)
 
 
+def popular_custom_pizzas(spark: SparkSession, folder: str) -> DataFrame:
+    return ingredients.popular_custom_pizzas(_lines(Tables(spark, folder)))
+
+
 def runner_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
     return couriers.runner_weekly_activity(_records(Tables(spark, folder), corrected=True))
 
