@@ -177,28 +177,32 @@ def order_line_labels_corrected(
     return joined.select("order_id", item.alias("order_item"))
 
 
-def topping_usage_delivered(
-    lines: DataFrame, records: DataFrame, recipes: DataFrame, toppings: DataFrame
-) -> DataFrame:
-    """How often each topping went into delivered pizzas of known recipes.
+def topping_uses(delivered: DataFrame, recipes: DataFrame, *keys: str) -> DataFrame:
+    """How often each topping id went into ``delivered`` pizzas of known recipes, per ``keys``.
 
     Per pizza, every recipe entry counts unless its topping is excluded, and
     every extra counts.  Identical pizzas are counted once and weighted, so the
     explode runs over distinct kinds of pizza only.
     """
-    kinds = delivered_lines(lines, records).groupBy("pizza_id", "exclusions", "extras").agg(
-        F.count("*").alias("n")
-    )
+    kinds = delivered.groupBy(*keys, "pizza_id", "exclusions", "extras").agg(F.count("*").alias("n"))
     excluded = _ids(F.col("exclusions"))
     parsed = kinds.join(recipes, "pizza_id").select(
+        *keys,
         "n",
         _ids(F.col("toppings")).alias("recipe"),
         excluded.alias("excluded"),
         _ids(F.col("extras")).alias("extra"),
     )
     kept = F.filter("recipe", lambda i: ~F.array_contains("excluded", i))
-    used = parsed.select("n", F.explode(F.concat(kept, F.col("extra"))).alias("topping_id"))
-    totals = used.groupBy("topping_id").agg(F.sum("n").cast("bigint").alias("times_used"))
+    used = parsed.select(*keys, "n", F.explode(F.concat(kept, F.col("extra"))).alias("topping_id"))
+    return used.groupBy(*keys, "topping_id").agg(F.sum("n").cast("bigint").alias("times_used"))
+
+
+def topping_usage_delivered(
+    lines: DataFrame, records: DataFrame, recipes: DataFrame, toppings: DataFrame
+) -> DataFrame:
+    """How often each topping went into delivered pizzas; see :func:`topping_uses`."""
+    totals = topping_uses(delivered_lines(lines, records), recipes)
     return totals.join(toppings, "topping_id").select("topping_id", "topping_name", "times_used")
 
 

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.operators import (
     cleaning,
     couriers,
+    customers,
     ingredients,
     intake,
     loyalty,
     orders,
+    planning,
     pricing,
     tables,
     trips,
@@ -423,6 +425,35 @@ def weekly_visit_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return visits.weekly_visit_streaks(Tables(spark, folder).restaurant_sales)
 
 
+# Customers --------------------------------------------------------------------
+
+def monthly_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return customers.monthly_sales_totals(t.restaurant_sales, t.menu, t.members)
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return customers.customer_rfm_scores(t.restaurant_sales, t.menu)
+
+
+def spend_around_joining(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return customers.spend_around_joining(t.restaurant_sales, t.menu, t.members)
+
+
+# Planning ---------------------------------------------------------------------
+
+def topping_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return planning.topping_demand_forecast(_lines(t), _records(t), t.pizza_recipes, t.pizza_toppings)
+
+
+def rating_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return planning.rating_drivers(t.ratings, _records(t, corrected=True), _lines(t))
+
+
 # Trips ------------------------------------------------------------------------
 
 def peak_trips_by_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from platewise.operators import (
     cleaning_sql,
     couriers_sql,
+    customers_sql,
     ingredients_sql,
     intake_sql,
     loyalty_sql,
     orders_sql,
+    planning_sql,
     pricing_sql,
     tables_sql,
     trips_sql,
@@ -18,7 +20,8 @@ from platewise.plans import jobs
 from platewise.streaming import jobs as stream_jobs
 
 SQL_MODULES = (loyalty_sql, orders_sql, couriers_sql, ingredients_sql, pricing_sql,
-               cleaning_sql, tables_sql, visits_sql, trips_sql, intake_sql)
+               cleaning_sql, tables_sql, visits_sql, trips_sql, intake_sql,
+               customers_sql, planning_sql)
 
 
 def batch_cases() -> dict:
