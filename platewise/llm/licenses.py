@@ -1,14 +1,14 @@
 """Find license notices in texts by an exact set-similarity join.
 
-A block of text matches a notice template if it holds at least ``threshold`` of
-the template's distinct words.  Every line is a block.  As notices are wrapped,
-so is every stretch over line ends that has at most ``1 / threshold`` times as many
-words as the template.  Template words are ordered by how many documents hold
+A stretch of consecutive words matches a notice template if it holds at least
+``threshold`` of the template's distinct words and is not much longer than the template:
+at most ``1 / threshold`` times as many words, and two more.  Line ends do not matter,
+as notices are wrapped.  Texts are cut into overlapping blocks, so that every such
+stretch lies whole in one.  Template words are ordered by how many documents hold
 them, rarest first.  A matching block must then hold one of the first few words of
 the template (prefix filter), enough template words in all (length filter) and
-enough of them from the first shared word on (positional filter).  Stretches are
-filtered together, by the words around each line end.  Only pairs that pass are
-compared word by word.
+enough of them from the first shared word on (positional filter).  Only in pairs that
+pass are the stretches compared word by word.
 
 Fixed phrases are found besides, word by word, whatever the templates say.
 Only built-in functions run.  Defined results: a null text has no words; rows
@@ -77,27 +77,24 @@ def _places(phrases: dict[str, str]) -> Column:
     return F.concat(*(_places_of(phrase, label) for phrase, label in phrases.items()))
 
 
-def _around_line_ends(text: Column, reach: int) -> Column:
-    """The last ``reach`` words before and the first ``reach`` after each line end that has words on both sides."""
-    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    tokens = F.regexp_extract_all(lower, F.lit(rf"{_WORD}|\n"), 0)
+def _blocks(words: Column, step: int) -> Column:
+    """Blocks of twice ``step`` words, one from every ``step`` words on.
+
+    Any ``step + 1`` consecutive words lie in one of them.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - step, F.lit(1)), F.lit(step))
+    return F.transform(starts, lambda i: F.slice(words, i, 2 * step))
 
-    def cut(tokens: Column) -> Column:
-        ends = F.filter(F.transform(tokens, lambda t, i: F.when(t == "\n", i)), lambda i: i.isNotNull())
-        before = F.array_distinct(F.transform(ends, lambda i, k: i - k))
-        both = F.struct(F.filter(tokens, lambda t: t != "\n").alias("words"), before.alias("before"))
-        return F.flatten(F.transform(F.array(both), lambda b: F.transform(
-            F.filter(b["before"], lambda n: (n > 0) & (n < F.size(b["words"]))),
-            lambda n: F.slice(b["words"], F.greatest(n - reach, F.lit(0)) + 1, F.least(n, F.lit(reach)) + reach),
-        )))
 
-    return F.flatten(F.transform(F.array(tokens), cut))  # the outer arrays bind a value, so it is computed once
+def _most_shared(template: Column, block: Column, length: Column) -> Column:
+    """The most distinct template words in any ``length`` consecutive words of ``block``."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(block) - length + 1, F.lit(1)))
+    return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(template, F.slice(block, i, length)))))
 
 
-def _most_shared(template: Column, around: Column, length: Column) -> Column:
-    """The most distinct template words in any ``length`` consecutive words of ``around``."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(around) - length + 1, F.lit(1)))
-    return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(template, F.slice(around, i, length)))))
+def _longest(template: list[str], threshold: float) -> int:
+    """The most words that a stretch matching ``template`` may have."""
+    return int(len(template) / threshold) + 2
 
 
 def _index(present: DataFrame, templates: list[tuple[str, list[str]]], threshold: float) -> tuple[DataFrame, list[str]]:
@@ -108,7 +105,7 @@ def _index(present: DataFrame, templates: list[tuple[str, list[str]]], threshold
     for label, template in templates:
         ranked = sorted(set(template), key=order.index)
         needed = math.ceil(threshold * len(ranked))
-        longest = int(len(template) / threshold)
+        longest = _longest(template, threshold)
         rows += [(w, k, label, ranked, needed, longest) for k, w in enumerate(ranked[: len(ranked) - needed + 1])]
     schema = "word string, place int, template_label string, template array<string>, needed int, longest int"
     return present.sparkSession.createDataFrame(rows, schema), order
@@ -124,8 +121,8 @@ def scan(
 
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of phrases), ``first_word``
     and ``last_word`` (the smallest and largest word number at which one starts),
-    ``base_labels``, ``labels`` (those of matching blocks too) and ``score``: 1 with a
-    phrase, else the best share of a template in one block, 0 if none matches.
+    ``base_labels``, ``labels`` (those of matching stretches too) and ``score``: 1 with a
+    phrase, else the best share of a template in one stretch, 0 if none matches.
     """
     notices = [(label, re.findall("[a-z0-9]+", text.lower())) for label, text in templates]
     vocabulary = sorted({w for _, t in notices for w in t} | {w for p in phrases for w in p.split()})
@@ -141,21 +138,17 @@ def scan(
 
     index, order = _index(stored, notices, threshold)
     some = stored.where("text IS NOT NULL")
-    reach = max((int(len(t) / threshold) for _, t in notices), default=1) - 1
-    lines = some.select("row", F.explode(F.split("text", "\n")).alias("line")).select(
-        "row", F.array_intersect(_array(order), words(F.col("line"))).alias("held"), F.lit(None).cast("array<string>").alias("around")
-    )
-    ends = some.select("row", F.explode(_around_line_ends(F.col("text"), reach)).alias("around")).select(
-        "row", F.array_intersect(_array(order), "around").alias("held"), "around"
+    step = max((_longest(t, threshold) for _, t in notices), default=2) - 1
+    blocks = some.select("row", words(F.col("text")).alias("words")).select(
+        "row", F.explode(_blocks(F.col("words"), step)).alias("block")
     )
-    entries = lines.union(ends).select("row", "held", "around", F.posexplode("held").alias("at", "word"))
-    in_line = F.size(F.array_intersect("template", "held"))
-    in_stretch = _most_shared(F.col("template"), F.col("around"), F.col("longest"))
+    held = blocks.select("row", "block", F.array_intersect(_array(order), "block").alias("held"))
+    entries = held.select("row", "block", "held", F.posexplode("held").alias("at", "word"))
     matches = (
         entries.join(F.broadcast(index), "word")
         .where((F.size("held") >= F.col("needed")) & (F.size("held") - F.col("at") + F.col("place") >= F.col("needed")))
-        .where(in_line >= F.col("needed"))
-        .withColumn("shared", F.when(F.col("around").isNull(), in_line).otherwise(in_stretch))
+        .where(F.size(F.array_intersect("template", "held")) >= F.col("needed"))
+        .withColumn("shared", _most_shared(F.col("template"), F.col("block"), F.col("longest")))
         .where("shared >= needed")
         .groupBy("row")
         .agg(F.collect_set("template_label").alias("found"), F.max(F.col("shared") / F.size("template")).alias("best"))

@@ -127,6 +127,36 @@ def test_license_notices_wrapped_over_lines(spark):
     assert {r.doc_id: r.labels for r in rows} == {k: k for k in made}
 
 
+def test_license_labels_match_brute_force(spark):
+    """Made-up texts of template words and others, some of them whole notices with words changed."""
+    pick, made = random.Random(31), []
+    templates = [(label, re.findall("[a-z0-9]+", lower(text))) for label, text in licenses.TEMPLATES]
+    for n in range(120):
+        _, notice = templates[n % len(templates)]
+        notice = [w for w in notice if pick.random() > 0.06]
+        for _ in range(pick.randrange(4)):
+            notice.insert(pick.randrange(len(notice) + 1), pick.choice(["so", "the", "license"]))
+        around = pick.choices(notice + VOCABULARY[:30], k=pick.randrange(150))
+        cut = pick.randrange(len(around) + 1)
+        made.append((n, pick.choice([" ", "\n"]).join([*around[:cut], *notice, *around[cut:]])))
+    scattered = " ".join(w + " other words" * 20 for w in ("the", "MIT", "license", "released", "under"))
+    made += [(120, scattered), (121, ""), (122, None), (123, "\n\n")]
+
+    def labels(text):
+        held = re.findall("[a-z0-9é]+", lower(text))
+        found = {label for phrase, label in licenses.PHRASES.items() if f" {phrase} " in f" {' '.join(held)} "}
+        for label, template in templates:
+            distinct, longest = set(template), int(len(template) / 0.9) + 2
+            if any(len(distinct & set(held[i : i + longest])) >= 0.9 * len(distinct) for i in range(len(held))):
+                found.add(label)
+        return ",".join(sorted(found))
+
+    got = licenses.scan(spark.createDataFrame(made, "doc_id long, text string").repartition(4)).collect()
+    expected = {i: labels(text) for i, text in made}
+    assert {r.doc_id: r.labels for r in got} == expected
+    assert expected[120] == "" and len({*expected.values()}) > 8
+
+
 def test_simhash_components(docs, texts):
     rows = simhash.near_duplicates(docs).collect()
     assert len(rows) == len(texts)
