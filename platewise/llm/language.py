@@ -4,9 +4,8 @@ A word seen in training counts by its logarithmic frequency in each language.  A
 unseen word is cut into character n-grams; the longest length at which any of
 its n-grams is known decides.
 
-The model is fitted on at most ``max_documents`` labelled texts; of their words,
-those that make up at least ``min_share`` of all are kept, so the model has at
-most ``1 / min_share`` words.  Every row is predicted from its whole text.
+The model is fitted on at most ``max_documents`` labelled texts and knows each of their
+words, rare ones too.  Every row is predicted from its whole text.
 Defined results: ``und`` with score 0 for a null text, a text without letters,
 or when nothing is labelled; equal scores go to the first language in order.
 """
@@ -23,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.blocks import hashes, mix, sequence_hashes, split_words, text_blocks
-from platewise.sources.store import store_and_read
 
 NO_LETTERS = np.zeros(256, bool)
 NO_LETTERS[:0x80] = [not chr(c).isalpha() or chr(c).isupper() for c in range(0x80)]
@@ -93,7 +91,7 @@ class Model:
         return scores
 
 
-def train(labelled: DataFrame, max_documents: int = 10_000, min_share: float = 1e-6) -> Model:
+def train(labelled: DataFrame, max_documents: int = 10_000) -> Model:
     """Fit on the ``text`` and non-null ``lang`` of the rows with the lowest id hashes."""
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).distinct()
@@ -113,9 +111,7 @@ def train(labelled: DataFrame, max_documents: int = 10_000, min_share: float = 1
             })
 
     counts = sample.mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    counts = store_and_read(counts, name="language-words")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    found = counts.join(totals, "lang").where(F.col("n") >= F.col("total") * min_share).toArrow()
+    found = counts.toArrow()
     langs, words = (found[c].combine_chunks().dictionary_encode() for c in ("lang", "word"))
     order = sorted(range(len(langs.dictionary)), key=lambda k: langs.dictionary[k].as_py())
     place = np.argsort(order) if order else np.zeros(0, np.int64)

@@ -185,6 +185,27 @@ def test_language_of_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_languages_of_unseen_texts(spark):
+    """Made-up languages share their letters and a third of their words, and differ in the endings of the others."""
+    pick = random.Random(41)
+    stems = ["".join(pick.choices("abdeilmnorstu", k=pick.randint(2, 5))) for _ in range(900)]
+    own = {lang: [s + pick.choice(ends) for s in stems[:600]] + stems[600:] for lang, ends in
+           {"aa": ["en", "st", ""], "bb": ["o", "are", "i"], "cc": ["u", "um", "tet"]}.items()}
+    made = [(i, " ".join(pick.choices(own[lang], k=12)), lang)
+            for i in range(600) for lang in [pick.choice(["aa", "aa", "bb", "cc"])]]
+    frame = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in language.predict(frame, F.col("doc_id") < 300).collect()}
+    assert sum(got[i] == lang for i, _, lang in made[300:]) >= 0.95 * 300
+
+
+def test_a_word_seen_once_among_millions_tells_the_language(spark):
+    made = [(i, "on in at " * 100_000, lang) for i, lang in enumerate(["xx", "yy"] * 4)] + [(8, "nita", "yy"), (9, "nito", "xx")]
+    asked = [(20, "nita", None), (21, "nito", None)]
+    frame = spark.createDataFrame(made + asked, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in language.predict(frame, F.col("doc_id") < 10).collect()}
+    assert (got[20], got[21]) == ("yy", "xx")
+
+
 def test_trees_learn_and_respect_directions():
     rng = np.random.default_rng(3)
     x = rng.uniform(size=(3000, 2))
