@@ -1,34 +1,44 @@
 """Score whole texts with an n-gram language model trained on the same corpus.
 
-The counts of all words and n-grams stay in Spark tables, so the model grows with
-the corpus and none is left out.  N-grams are known by their hash.  Those of the
-texts to score are counted too, as seen zero times, so each of them has a row with
-its probability, which a join brings to the texts.  Only the counts of words that
-make up at least ``min_share`` of all tokens are broadcast besides: they are the
-hot keys of a join.
-
-A text is its lower-cased words and one end mark.  Defined results: a null or
-empty text is a single end mark; rows that share a ``doc_id`` are scored
-separately; with no training text every word is unknown.
+The model is a set of compact tries, one for each shard of contexts, so it grows with
+the corpus and leaves out no n-gram.  An n-gram of three words belongs to the shard of
+its middle word: that shard sees all continuations of the contexts that end in the
+word.  A very frequent word has several shards, told apart by the word before it.
+
+Blocks of texts send their distinct n-grams to the shards.  Each shard counts those
+from training texts, builds its trie, looks up every n-gram that it was sent and
+answers each block, which adds up the scores of its texts.
+
+A text is its lower-cased words and one end mark.  Defined results: a null or empty
+text is a single end mark; rows that share a ``doc_id`` are scored separately; with no
+training text every word is unknown.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm.blocks import hashes, mix, split_words, text_blocks
+from platewise.llm.blocks import Block, hashes, mix, split_words, text_blocks
+from platewise.llm.ngram_trie import STEP, Trie, build
 from platewise.sources.store import store_and_read
 
 END = int(hashes(pa.array([b""], pa.large_binary()))[0])
-DISCOUNT = 0.75
 
+#: How many sightings of a context the next shorter context counts for.
+PRIOR = 2.0
 
-def _stream(block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+#: Symbols from here on are hashes of rare words; those below are places in the vocabulary.
+RARE = 1 << 62
+
+
+def _stream(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes of all tokens, ends included; the hash of each code; token bounds by row."""
     words = split_words(block)
     codes, distinct = words.encode()
@@ -49,162 +59,236 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 class Vocabulary:
-    """The frequent words by hash; every other word is the last symbol."""
+    """The frequent words with their counts, and the shard of every context."""
 
-    def __init__(self, word: np.ndarray, n: np.ndarray):
+    def __init__(self, word: np.ndarray, n: np.ndarray, shards: int, tokens: int):
+        if END not in word:
+            word, n = np.append(word, END), np.append(n, 0)
         order = np.argsort(word)
-        self.word, self.n = word[order], n[order]
-        self.rare = len(word)
-        self.end = int(np.searchsorted(self.word, END))
+        self.word, self.n, self.shards = word[order], n[order], shards
+        self.parts = 1 + 2 * self.n * shards // max(1, tokens)
 
     def symbols(self, words: np.ndarray) -> np.ndarray:
-        if not self.rare:
-            return np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.word, words), self.rare - 1)
-        return np.where(self.word[at] == words, at, self.rare)
-
-
-def _contexts(symbols: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
-    """How many tokens before each one belong to its text, the end mark before it included."""
-    place = np.arange(len(symbols)) - np.repeat(bounds[:-1], np.diff(bounds)) + 1
-    return np.minimum(place, order - 1)
+        """A number for each word hash: its place among the frequent words, or a number from RARE on."""
+        at = np.minimum(np.searchsorted(self.word, words), len(self.word) - 1)
+        return np.where(self.word[at] == words, at, words & (RARE - 1) | RARE)
 
+    def of_frequent(self, values: np.ndarray, symbols: np.ndarray, otherwise: int) -> np.ndarray:
+        """The value of each frequent word among ``symbols``; the others get ``otherwise``."""
+        return np.where(symbols < RARE, values[np.where(symbols < RARE, symbols, 0)], otherwise)
 
-def _ngrams(words: np.ndarray, order: int) -> list[np.ndarray]:
-    """The hashes of the n-grams of each length that end at each token; an end mark precedes the first."""
-    words = np.concatenate([[END], words]).view(np.uint64)
-    found = [words]
-    for _ in range(order - 1):
-        before = np.concatenate([found[-1][:1], found[-1][:-1]])
-        found.append(mix(before * np.uint64(0x9E3779B97F4A7C15) + words))
-    return [f.view(np.int64) for f in found]
+    def shard(self, middle: np.ndarray, first: np.ndarray) -> np.ndarray:
+        part = mix(first) % self.of_frequent(self.parts, middle, 1).astype(np.uint64)
+        return (mix(mix(middle) + part) % np.uint64(self.shards)).astype(np.int32)
 
 
-def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
-    """Every n-gram of two to ``order`` words in ``texts``, and how often it occurs in training.
+class Ngrams:
+    """The distinct n-grams of three words in a block, by shard, and where they occur.
 
-    Returns ``length``, ``gram``, ``context`` (without its last word), ``shorter``
-    (without its first word) and ``n``.
+    ``words`` has a row for the middle, the first and the last word.  ``which`` is the
+    n-gram that ends at each token; two end marks precede a text.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            codes, distinct, bounds = _stream(block)
-            grams, context = _ngrams(distinct[codes], order), _contexts(codes, bounds, order)
-            training = np.repeat(block.column("is_training").to_numpy(zero_copy_only=False), np.diff(bounds))
-            for k in range(1, order):
-                at = np.flatnonzero(context >= k) + 1
-                gram, first, which = np.unique(grams[k][at], return_index=True, return_inverse=True)
-                yield pa.record_batch({
-                    "length": np.full(len(gram), k + 1, np.int8),
-                    "gram": gram,
-                    "context": grams[k - 1][at[first] - 1],
-                    "shorter": grams[k - 1][at[first]],
-                    "n": np.bincount(which, training[at - 1], len(gram)).astype(np.int64),
-                })
-
-    parts = texts.select("text", "is_training").mapInArrow(count, "length byte, gram long, context long, shorter long, n long")
-    return parts.groupBy("length", "gram").agg(F.min("context").alias("context"), F.min("shorter").alias("shorter"), F.sum("n").alias("n"))
-
-
-def ngram_probabilities(grams: DataFrame, counts: DataFrame, order: int, total: float) -> DataFrame:
-    """``gram`` and ``probability`` of its last word after the others, by absolute discounting.
-
-    A word after a context gets its discounted share; what the context has left
-    goes to the next shorter context.  Single words get half a count more, of ``total``.
+    def __init__(self, block: Block, vocabulary: Vocabulary):
+        codes, distinct, self.bounds = _stream(block)
+        symbols, place = np.unique(vocabulary.symbols(distinct), return_inverse=True)
+        last, end, size = place[codes], place[-1], len(symbols)
+        middle = np.concatenate([[end], last[:-1]])
+        middle[self.bounds[:-1]] = end
+        first = np.concatenate([[end], middle[:-1]])
+        first[self.bounds[:-1]] = end
+        contexts, context = np.unique(middle * size + first, return_inverse=True)
+        grams, which = np.unique(context * size + last, return_inverse=True)
+        words = symbols[np.stack([*np.divmod(contexts[grams // size], size), grams % size])]
+        shard = vocabulary.shard(words[0], words[1])
+        order = np.argsort(shard, kind="stable")
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        self.words, self.shard, self.which, self.tokens = words[:, order], shard[order], rank[which], symbols[last]
+        training = block.column("is_training").to_numpy(zero_copy_only=False)
+        self.n = np.bincount(self.which, np.repeat(training, np.diff(self.bounds)), len(order)).astype(np.int64)
+
+
+def _name(block: Block) -> int:
+    """A number that follows from the texts of a block, so that a repeated task gives the same."""
+    digest = hashlib.blake2b(block.data, digest_size=8)
+    digest.update(block.bounds.tobytes())
+    return int.from_bytes(digest.digest(), "little", signed=True)
+
+
+def _pack(*columns: np.ndarray) -> bytes:
+    """Columns of whole numbers, compressed; bytes of equal weight stand together."""
+    octets = np.stack(columns).astype("<i8").view(np.uint8).reshape(len(columns), -1, 8)
+    return zstandard.compress(octets.transpose(0, 2, 1).tobytes(), 1)
+
+
+def _unpack(data: bytes, columns: int) -> np.ndarray:
+    octets = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(columns, 8, -1)
+    return np.ascontiguousarray(octets.transpose(0, 2, 1)).view("<i8")[..., 0]
+
+
+def build_shard(
+    words: np.ndarray, n: np.ndarray, times: np.ndarray, known_pairs: tuple[np.ndarray, np.ndarray], n_middle: np.ndarray, total: float
+) -> Trie:
+    """The trie of one shard.
+
+    ``words`` are n-grams (middle, first and last word, as places in ``times``) with
+    their training counts ``n``.  ``times`` counts each word in the whole training and
+    ``n_middle`` each one as a context.  ``known_pairs`` are pairs of a middle and a last
+    word, as ``middle * len(times) + last``, whose whole counts other shards share.
+
+    The probability of a word after a context counts the next shorter context's
+    probability as PRIOR sightings more; single words get half a count more, of ``total``.
     """
-    below = counts.select(F.col("word").alias("shorter"), ((F.col("n") + 0.5) / total).alias("lower"))
-    model = None
-    for length in range(2, order + 1):
-        level = grams.where(F.col("length") == length)
-        contexts = level.groupBy("context").agg(F.sum("n").alias("times"), F.count_if(F.col("n") > 0).alias("kinds"))
-        lower = F.coalesce("lower", F.lit(0.5 / total))
-        share = (F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * lower) / F.col("times")
-        found = level.join(contexts, "context").join(below, "shorter", "left")
-        found = found.select("gram", F.when(F.col("times") > 0, share).otherwise(lower).alias("probability"))
-        found = store_and_read(found, name="ngram-probabilities")
-        below = found.select(F.col("gram").alias("shorter"), F.col("probability").alias("lower"))
-        model = model.union(found) if model else found
-    return model
+    (middle, first, last), size = words, len(times)
+    one = (times + 0.5) / total
+    pairs, pair = np.unique(middle * size + last, return_inverse=True)
+    n_pair = np.bincount(pair, n, len(pairs))
+    n_pair[np.searchsorted(pairs, known_pairs[0])] = known_pairs[1]
+    two = (n_pair + PRIOR * one[pairs % size]) / (n_middle[pairs // size] + PRIOR)
+    contexts, context = np.unique(first * size + middle, return_inverse=True)
+    n_context = np.bincount(context, n, len(contexts))
+
+    nodes = np.union1d(pairs[n_pair > 0], contexts[n_context > 0])
+    probability, backoff = np.zeros(len(nodes)), np.zeros(len(nodes))
+    stored = np.isin(pairs, nodes, assume_unique=True)
+    probability[np.searchsorted(nodes, pairs[stored])] = np.log10(two[stored])
+    seen = n_context > 0
+    backoff[np.searchsorted(nodes, contexts[seen])] = np.log10(PRIOR / (n_context[seen] + PRIOR))
+
+    grams, at, gram = np.unique(context * size + last, return_index=True, return_inverse=True)
+    n_gram = np.bincount(gram, n, len(grams))
+    at, n_gram = at[n_gram > 0], n_gram[n_gram > 0]
+    three = (n_gram + PRIOR * two[pair[at]]) / (n_context[context[at]] + PRIOR)
+    return Trie(build(size, [
+        (np.zeros(size, np.int64), np.arange(size), np.log10(one), np.log10(PRIOR / (n_middle + PRIOR))),
+        (nodes // size, nodes % size, probability, backoff),
+        (np.searchsorted(nodes, contexts[context[at]]), last[at], np.log10(three), np.zeros(len(at))),
+    ]))
 
 
 def score_texts(
-    documents: DataFrame, training: Column, order: int = 3, min_share: float = 1e-6
+    documents: DataFrame, training: Column, min_share: float = 1e-6, shard_bytes: int = 8 << 20
 ) -> DataFrame:
     """Log10 probabilities of all texts under a model of the rows where ``training`` holds.
 
     Returns, for each row, ``doc_id``, ``is_training``, ``n_tokens``, ``n_known``
     (tokens seen in training), ``train_tokens``, ``base_score`` (words counted
     alone, half a count added to each) and ``score`` (the n-gram model).
+
+    The counts of words that make up at least ``min_share`` of all tokens are
+    broadcast; all other counts stay in Spark.  There is one shard for each
+    ``shard_bytes`` of text; larger shards suit larger executors and corpora.
+    ``documents`` are read several times and must come in the same order each time,
+    as stored tables do.
     """
     spark: SparkSession = documents.sparkSession
     texts = documents.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("is_training"))
-    seen = texts.where("is_training")
-    counts = store_and_read(count_words(seen), name="word-counts")
+    counts = store_and_read(count_words(texts.where("is_training")), name="word-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, distinct = int(totals[0]), int(totals[1])
-    frequent = (F.col("n") >= max(1.0, min_share * tokens)) | (F.col("word") == END)
-    found = counts.where(frequent).toArrow()
-    words = Vocabulary(found["word"].to_numpy(), found["n"].to_numpy())
-    vocabulary = spark.sparkContext.broadcast(words)
     total = tokens + 0.5 * (distinct + 1)
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    found = counts.where(F.col("n") >= max(1.0, min_share * tokens)).toArrow()
+    vocabulary = spark.sparkContext.broadcast(
+        Vocabulary(found["word"].to_numpy(), found["n"].to_numpy(), 1 + size // shard_bytes, tokens)
+    )
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary_ = vocabulary.value
-        base = np.log10(np.append(vocabulary_.n, 0) + 0.5) - np.log10(total)
+    def shared_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counts that a shard cannot take from its own n-grams: rare words, and pairs after a split word."""
+        for block in text_blocks(batches):
+            grams = Ngrams(block, vocabulary.value)
+            middle, _, last = grams.words
+            split = vocabulary.value.of_frequent(vocabulary.value.parts, middle, 1) > 1
+            for chosen, before in ((last >= RARE, np.full(len(last), -1)), (split, middle)):
+                rows = pa.table({"before": before[chosen], "word": last[chosen], "shard": grams.shard[chosen], "n": grams.n[chosen]})
+                rows = rows.group_by(["before", "word", "shard"]).aggregate([("n", "sum")])
+                yield from rows.rename_columns(["before", "word", "shard", "n"]).to_batches()
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            grams = Ngrams(block, vocabulary.value)
+            cuts = np.flatnonzero(np.diff(grams.shard, prepend=-1))
+            parts = zip(cuts, np.append(cuts[1:], len(grams.shard)))
+            yield pa.record_batch({
+                "shard": grams.shard[cuts],
+                "block": np.full(len(cuts), _name(block)),
+                "grams": pa.array([_pack(*grams.words[:, i:j], grams.n[i:j]) for i, j in parts], pa.binary()),
+            })
+
+    def answer(sent: pa.Table, shared: pa.Table) -> pa.Table:
+        """For each block, the scores of its n-grams in steps, and one more than the count of rare last words."""
+        blocks = [_unpack(grams, 4) for grams in sent["grams"].to_pylist()]
+        both = np.concatenate([np.zeros((4, 0), np.int64), *blocks], axis=1)
+        symbols, words = np.unique(both[:3], return_inverse=True)
+        words, n = words.reshape(3, -1), both[3]
+        before, word, times = (shared[name].to_numpy() for name in ("before", "word", "n"))
+        word, alone = np.searchsorted(symbols, word), before < 0
+        all_times = vocabulary.value.of_frequent(vocabulary.value.n, symbols, 0)
+        n_middle = np.where(symbols < RARE, all_times, np.bincount(words[0], n, len(symbols)))
+        all_times[word[alone]] = times[alone]
+        pairs = np.searchsorted(symbols, before[~alone]) * len(symbols) + word[~alone]
+        scores, rare = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        if len(n):
+            trie = build_shard(words, n, all_times, (pairs, times[~alone]), n_middle, total)
+            scores = np.round(trie.log10(words[[1, 0, 2]]) / -STEP)
+            rare = np.where(both[2] >= RARE, all_times[words[2]] + 1, 0)
+        ends = np.cumsum([b.shape[1] for b in blocks], dtype=np.int64)[:-1]
+        answers = [_pack(s, r) for s, r in zip(np.split(scores, ends), np.split(rare, ends))] if blocks else []
+        return pa.table({"block": sent["block"], "shard": sent["shard"], "scores": pa.array(answers, pa.binary())})
+
+    def keep_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows of each block, and which n-grams each one has: sorted numbers, as differences."""
+        frequent = np.log10(vocabulary.value.n + 0.5)
         for block in text_blocks(batches):
-            codes, distinct_words, bounds = _stream(block)
-            symbols = vocabulary_.symbols(distinct_words)[codes]
-            row = np.repeat(np.arange(len(block)), np.diff(bounds))
-            longest = np.stack(_ngrams(distinct_words[codes], order))[_contexts(symbols, bounds, order), np.arange(len(codes)) + 1]
-            rare = symbols == vocabulary_.rare
-            pairs, n = np.unique(row[rare] * len(distinct_words) + codes[rare], return_counts=True)
-            ends = np.searchsorted(pairs, np.arange(len(block) + 1) * len(distinct_words)).astype(np.int32)
-            sums = lambda values: np.bincount(row, values, len(block))
-            yield pa.record_batch(
-                {
-                    "doc_id": block.column("doc_id"),
-                    "is_training": block.column("is_training"),
-                    "n_tokens": np.diff(bounds),
-                    "n_known": sums(~rare).astype(np.int64),
-                    "base_score": sums(np.where(rare, -np.log10(total), base[symbols])),
-                    "grams": pa.ListArray.from_arrays(bounds.astype(np.int32), longest),
-                    "words": pa.ListArray.from_arrays(ends, distinct_words[pairs % len(distinct_words)]),
-                    "times": pa.ListArray.from_arrays(ends, n.astype(np.int64)),
-                }
+            grams = Ngrams(block, vocabulary.value)
+            row = np.repeat(np.arange(len(block)), np.diff(grams.bounds))
+            known = vocabulary.value.of_frequent(vocabulary.value.n, grams.tokens, 0) > 0
+            rows = pa.StructArray.from_arrays(
+                [
+                    block.column("doc_id"),
+                    block.column("is_training"),
+                    pa.array(np.diff(grams.bounds)),
+                    pa.array(np.bincount(row, known, len(block)).astype(np.int64)),
+                    pa.array(np.bincount(row, vocabulary.value.of_frequent(frequent, grams.tokens, 0), len(block))),
+                ],
+                ["doc_id", "is_training", "n_tokens", "n_known", "base_score"],
             )
-
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    scored = texts.mapInArrow(
-        score,
-        f"doc_id {id_type}, is_training boolean, n_tokens long, n_known long, base_score double,"
-        " grams array<long>, words array<long>, times array<long>",
-    )
-    scored = store_and_read(scored.withColumn("row", F.monotonically_increasing_id()), name="scored")
-    rare = (
-        scored.select("row", F.explode(F.arrays_zip("words", "times")).alias("w"))
-        .select("row", F.col("w.words").alias("word"), F.col("w.times").alias("times"))
-        .join(counts.where(~frequent), "word", "left")
-        .groupBy("row")
-        .agg(
-            F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("known"),
-            F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_score"),
-        )
-    )
-    base_score = F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))
-    result = scored.drop("words", "times", "grams").join(rare, "row", "left")
-    if order > 1:
-        model = ngram_probabilities(store_and_read(count_ngrams(texts, order), name="ngrams"), counts, order, total)
-        held = scored.select("row", F.explode("grams").alias("gram")).join(model, "gram")
-        result = result.join(held.groupBy("row").agg(F.sum(F.log10("probability")).alias("score")), "row")
-    else:
-        result = result.withColumn("score", base_score)
-    return result.select(
-        "doc_id",
-        "is_training",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        base_score.alias("base_score"),
-        "score",
+            places = np.sort(row * len(grams.n) + grams.which)
+            yield pa.record_batch({
+                "block": [_name(block)],
+                "n_grams": [len(grams.n)],
+                "rows": pa.ListArray.from_arrays([0, len(block)], rows),
+                "places": pa.array([_pack(np.diff(places, prepend=0))], pa.binary()),
+            })
+
+    def add_up(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        by_shard = dict(zip(answers["shard"].to_pylist(), answers["scores"].to_pylist()))
+        found = [_unpack(by_shard[shard], 2) for shard in sorted(by_shard)]
+        scores, rare = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+        results = []
+        for i, size in enumerate(blocks["n_grams"].to_pylist()):
+            if size != len(scores):
+                raise ValueError("the texts came in another order when they were read again; store them first")
+            row, gram = np.divmod(np.cumsum(_unpack(blocks["places"][i].as_py(), 1)[0]), size)
+            columns = dict(zip(("doc_id", "is_training", "n_tokens", "n_known", "base_score"), blocks["rows"][i].values.flatten()))
+            sums = lambda values: np.bincount(row, values[gram], len(columns["n_tokens"]))
+            n_tokens = columns["n_tokens"].to_numpy()
+            alone = np.where(rare > 0, np.log10(np.maximum(rare, 1) - 0.5), 0)
+            columns["n_known"] = columns["n_known"].to_numpy() + sums(rare > 1).astype(np.int64)
+            columns["base_score"] = columns["base_score"].to_numpy() + sums(alone) - n_tokens * np.log10(total)
+            results.append(pa.table(columns | {"score": -STEP * sums(scores)}))
+        return pa.concat_tables(results)
+
+    shared = texts.mapInArrow(shared_counts, "before long, word long, shard int, n long").groupBy("before", "word")
+    shared = shared.agg(F.sum("n").alias("n"), F.collect_set("shard").alias("shards")).where("n > 0")
+    shared = shared.select(F.explode("shards").alias("shard"), "before", "word", "n")
+    sent = texts.mapInArrow(send, "shard int, block long, grams binary")
+    answers = sent.groupBy("shard").cogroup(shared.groupBy("shard")).applyInArrow(answer, "block long, shard int, scores binary")
+    columns = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, is_training boolean, n_tokens long, n_known long, base_score double"
+    row = ", ".join(column.replace(" ", ": ") for column in columns.split(", "))
+    blocks = texts.mapInArrow(keep_places, f"block long, n_grams long, rows array<struct<{row}>>, places binary")
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, f"{columns}, score double")
+    return scored.select(
+        "doc_id", "is_training", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

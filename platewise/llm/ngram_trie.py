@@ -133,25 +133,22 @@ class Trie:
         found[known[equal]] = at[equal]
         return found
 
-    def log10(self, symbols: np.ndarray, context: np.ndarray) -> np.ndarray:
-        """The log10 probability of each symbol of a stream after the ones before it.
+    def log10(self, grams: np.ndarray) -> np.ndarray:
+        """The log10 probability of the last word of each n-gram after the words before it.
 
-        ``context[i]`` is how many symbols before ``i`` may be used.  Where the
-        longest n-gram is missing, its context's backoff weight is added and the
-        next shorter one is tried.
+        Each column of ``grams`` is one n-gram.  Where it is missing, its context's backoff
+        weight is added and the next shorter context is tried.
         """
-        score, open_ = np.zeros(len(symbols)), np.ones(len(symbols), bool)
-        nodes = [np.zeros(len(symbols), np.int64)]
-        for level in range(self.order):  # nodes[k][i]: the node of the k symbols that end at i
-            before = np.concatenate([[-1], nodes[-1][:-1]]) if level else nodes[0]
-            nodes.append(self.child(level, np.where(context >= level, before, -1), symbols))
-        for level in range(self.order - 1, -1, -1):
-            _, _, probability, _ = self.levels[level]
-            hit = np.flatnonzero(open_ & (nodes[level + 1] >= 0))
-            score[hit] -= probability[nodes[level + 1][hit]] * STEP
-            open_[hit] = False
+        score, left = np.zeros(grams.shape[1]), np.arange(grams.shape[1])
+        for first in range(len(grams)):
+            context = np.zeros(len(left), np.int64)
+            for level, word in enumerate(grams[first:-1, left]):
+                context = self.child(level, context, word)
+            level = len(grams) - 1 - first
+            node = self.child(level, context, grams[-1, left])
+            hit, weigh = node >= 0, (node < 0) & (context >= 0)
+            score[left[hit]] -= self.levels[level][2][node[hit]] * STEP
             if level:
-                before = np.concatenate([[-1], nodes[level][:-1]])
-                weigh = np.flatnonzero(open_ & (context >= level) & (before >= 0))
-                score[weigh] -= self.levels[level - 1][3][before[weigh]] * STEP
+                score[left[weigh]] -= self.levels[level - 1][3][context[weigh]] * STEP
+            left = left[~hit]
         return score

@@ -86,26 +86,28 @@ def test_scores_match_counts_and_add_up(docs, texts):
 
 def test_scores_use_every_ngram_however_rare(docs, texts):
     tokens = [(i, re.findall(r"[^\x20\x09-\x0D]+", lower(t)) + ["\n"]) for i, t in texts]
-    seen = [["\n", *ws] for i, ws in tokens if i is not None and i != 11]
-    grams = [Counter(tuple(ws[k - n + 1 : k + 1]) for ws in seen for k in range(max(1, n - 1), len(ws))) for n in (1, 2, 3)]
-    after = Counter(g[:-1] for level in grams[1:] for g in level)
+    seen = [["\n", "\n", *ws] for i, ws in tokens if i is not None and i != 11]
+    grams = Counter(tuple(ws[k - n + 1 : k + 1]) for ws in seen for n in (1, 2, 3) for k in range(2, len(ws)))
     times = Counter()
-    for level in grams[1:]:
-        for g, n in level.items():
-            times[g[:-1]] += n
-    total = sum(grams[0].values()) + 0.5 * (len(grams[0]) + 1)
+    for g, n in grams.items():
+        times[g[:-1]] += n
+    total = times[()] + 0.5 * (sum(len(g) == 1 for g in grams) + 1)
 
     def share(g):
         if len(g) == 1:
-            return (grams[0][g] + 0.5) / total
-        if not times[g[:-1]]:
-            return share(g[1:])
-        return (max(0, grams[len(g) - 1][g] - 0.75) + 0.75 * after[g[:-1]] * share(g[1:])) / times[g[:-1]]
-
-    expected = [sum(math.log10(share(tuple(["\n", *ws][max(0, k - 2) : k + 1]))) for k in range(1, len(ws) + 1)) for _, ws in tokens]
-    for min_share in (1e-6, 0.003):
-        scored = lm_scoring.score_texts(docs, F.col("doc_id") != 11, min_share=min_share).collect()
-        assert sorted(r.score for r in scored) == pytest.approx(sorted(expected), abs=1e-6)
+            return (grams[g] + 0.5) / total
+        return (grams[g] + lm_scoring.PRIOR * share(g[1:])) / (times[g[:-1]] + lm_scoring.PRIOR)
+
+    expected = []
+    for _, ws in tokens:
+        padded = ["\n", "\n", *ws]
+        expected.append((len(ws), sum(math.log10(share(tuple(padded[k : k + 3]))) for k in range(len(ws)))))
+    # frequent words broadcast or not; one shard or many, with the contexts of frequent words split
+    for min_share, shard_bytes in ((1e-6, 8 << 20), (0.003, 8 << 20), (1e-6, 500), (0.003, 500)):
+        scored = lm_scoring.score_texts(docs, F.col("doc_id") != 11, min_share=min_share, shard_bytes=shard_bytes).collect()
+        for (n, score), (n_expected, score_expected) in zip(sorted((r.n_tokens, r.score) for r in scored), sorted(expected), strict=True):
+            assert n == n_expected
+            assert score == pytest.approx(score_expected, abs=1.5 * ngram_trie.STEP * n)
 
 
 def test_license_phrases_and_notices(docs, spark):
