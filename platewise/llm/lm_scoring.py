@@ -59,19 +59,21 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 class Vocabulary:
-    """The frequent words with their counts, and the shard of every context."""
+    """The frequent words, most frequent first, with their counts, and the shard of every context."""
 
     def __init__(self, word: np.ndarray, n: np.ndarray, shards: int, tokens: int):
         if END not in word:
             word, n = np.append(word, END), np.append(n, 0)
-        order = np.argsort(word)
-        self.word, self.n, self.shards = word[order], n[order], shards
+        order = np.argsort(-n, kind="stable")
+        self.n, self.shards = n[order], shards
+        self.place = np.argsort(word[order])
+        self.word = word[order][self.place]
         self.parts = 1 + 2 * self.n * shards // max(1, tokens)
 
     def symbols(self, words: np.ndarray) -> np.ndarray:
         """A number for each word hash: its place among the frequent words, or a number from RARE on."""
         at = np.minimum(np.searchsorted(self.word, words), len(self.word) - 1)
-        return np.where(self.word[at] == words, at, words & (RARE - 1) | RARE)
+        return np.where(self.word[at] == words, self.place[at], words & (RARE - 1) | RARE)
 
     def of_frequent(self, values: np.ndarray, symbols: np.ndarray, otherwise: int) -> np.ndarray:
         """The value of each frequent word among ``symbols``; the others get ``otherwise``."""
@@ -149,10 +151,12 @@ def build_shard(
     contexts, context = np.unique(first * size + middle, return_inverse=True)
     n_context = np.bincount(context, n, len(contexts))
 
-    nodes = np.union1d(pairs[n_pair > 0], contexts[n_context > 0])
+    nodes = np.sort(np.concatenate([pairs[n_pair > 0], contexts[n_context > 0]]))
+    nodes = nodes[np.diff(nodes, prepend=-1) > 0]
     probability, backoff = np.zeros(len(nodes)), np.zeros(len(nodes))
-    stored = np.isin(pairs, nodes, assume_unique=True)
-    probability[np.searchsorted(nodes, pairs[stored])] = np.log10(two[stored])
+    node = np.searchsorted(nodes, pairs)
+    stored = np.append(nodes, -1)[node] == pairs
+    probability[node[stored]] = np.log10(two[stored])
     seen = n_context > 0
     backoff[np.searchsorted(nodes, contexts[seen])] = np.log10(PRIOR / (n_context[seen] + PRIOR))
 
@@ -168,7 +172,7 @@ def build_shard(
 
 
 def score_texts(
-    documents: DataFrame, training: Column, min_share: float = 1e-6, shard_bytes: int = 8 << 20
+    documents: DataFrame, training: Column, min_share: float = 3e-7, shard_bytes: int = 8 << 20
 ) -> DataFrame:
     """Log10 probabilities of all texts under a model of the rows where ``training`` holds.
 
@@ -177,7 +181,7 @@ def score_texts(
     alone, half a count added to each) and ``score`` (the n-gram model).
 
     The counts of words that make up at least ``min_share`` of all tokens are
-    broadcast; all other counts stay in Spark.  There is one shard for each
+    broadcast, so at most ``1 / min_share`` words; all other counts stay in Spark.  There is one shard for each
     ``shard_bytes`` of text; larger shards suit larger executors and corpora.
     ``documents`` are read several times and must come in the same order each time,
     as stored tables do.
