@@ -172,7 +172,7 @@ def build_shard(
 
 
 def score_texts(
-    documents: DataFrame, training: Column, min_share: float = 3e-7, shard_bytes: int = 8 << 20
+    documents: DataFrame, training: Column, min_share: float = 3e-7, shard_bytes: int = 4 << 20
 ) -> DataFrame:
     """Log10 probabilities of all texts under a model of the rows where ``training`` holds.
 
@@ -223,7 +223,9 @@ def score_texts(
     def answer(sent: pa.Table, shared: pa.Table) -> pa.Table:
         """For each block, the scores of its n-grams in steps, and one more than the count of rare last words."""
         blocks = [_unpack(grams, 4) for grams in sent["grams"].to_pylist()]
+        ends = np.cumsum([0, *(b.shape[1] for b in blocks)])[1:-1]
         both = np.concatenate([np.zeros((4, 0), np.int64), *blocks], axis=1)
+        del blocks
         symbols, words = np.unique(both[:3], return_inverse=True)
         words, n = words.reshape(3, -1), both[3]
         before, word, times = (shared[name].to_numpy() for name in ("before", "word", "n"))
@@ -237,8 +239,7 @@ def score_texts(
             trie = build_shard(words, n, all_times, (pairs, times[~alone]), n_middle, total)
             scores = np.round(trie.log10(words[[1, 0, 2]]) / -STEP)
             rare = np.where(both[2] >= RARE, all_times[words[2]] + 1, 0)
-        ends = np.cumsum([b.shape[1] for b in blocks], dtype=np.int64)[:-1]
-        answers = [_pack(s, r) for s, r in zip(np.split(scores, ends), np.split(rare, ends))] if blocks else []
+        answers = [_pack(s, r) for s, r in zip(np.split(scores, ends), np.split(rare, ends))] if len(sent) else []
         return pa.table({"block": sent["block"], "shard": sent["shard"], "scores": pa.array(answers, pa.binary())})
 
     def keep_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
