@@ -172,6 +172,12 @@ def test_simhash_components(docs, texts):
     assert [r.component_id if r.component_id is not None else math.inf for r in rows] == group
 
 
+def test_fingerprint_variants_are_never_broadcast(spark):
+    made = spark.range(1000).select(F.xxhash64("id").alias("bits"))
+    plan = simhash.similar_fingerprints(made)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_keep_texts_without_an_id_of_their_own(spark):
     made = [(None, words(80, 21)), (None, words(80, 22)), (7, words(80, 23)), (7, words(80, 24)), (7, words(80, 24)), (8, words(80, 21)), (9, None)]
     frame = spark.createDataFrame(made, "doc_id long, text string")
