@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from platewise.functions import text
 from platewise.operators.orders import delivered_lines
-from platewise.operators.skew import number_units
+from platewise.operators.skew import join_kinds, number_units
+
 
 def _names_in_id_order(pairs: Column) -> Column:
     """``array<struct<topping_id, topping_name>>`` to names by ascending id."""
@@ -139,24 +140,22 @@ def _label(name: Column, exclude: Column, extra: Column,
     )
 
 
-def _list_labels(lines: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Topping-name text for every distinct change list of ``lines``."""
-    texts = (
-        lines.select(F.col("exclusions").alias("list"))
-        .unionByName(lines.select(F.col("extras").alias("list")))
-        .where(F.col("list").isNotNull())
-        .distinct()
-    )
-    ids = texts.select("list", F.explode_outer(text.id_list(F.col("list"))).alias("topping_id"))
-    named = ids.join(toppings.select("topping_id", "topping_name"), "topping_id", "left")
-    return named.groupBy("list").agg(
-        _names_in_id_order(
-            F.filter(
-                F.collect_list(F.struct("topping_id", "topping_name")),
-                lambda p: p["topping_name"].isNotNull(),
-            )
-        ).alias("names")
-    )
+def _kind_labels(kinds: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
+    """``order_item``, the label, for every distinct pizza and change lists of a known type."""
+    keys = ["pizza_id", "exclusions", "extras"]
+
+    def listed(column: str) -> Column:
+        return F.transform(_ids(F.col(column)), lambda i: F.struct(F.lit(column).alias("list"), i.alias("topping_id")))
+
+    def names_in(column: str) -> Column:
+        known = (F.col("list") == column) & F.col("topping_name").isNotNull()
+        return _names_in_id_order(F.collect_list(F.when(known, F.struct("topping_id", "topping_name"))))
+
+    ids = kinds.select(*keys, F.explode_outer(F.concat(listed("exclusions"), listed("extras"))).alias("id"))
+    named = ids.select(*keys, "id.*").join(toppings.select("topping_id", "topping_name"), "topping_id", "left")
+    texts = named.groupBy(*keys).agg(names_in("exclusions").alias("exc"), names_in("extras").alias("ext"))
+    item = _label(F.col("pizza_name"), F.col("exc"), F.col("ext"), F.col("exclusions"), F.col("extras"))
+    return texts.join(names, "pizza_id").select(*keys, item.alias("order_item"))
 
 
 def order_line_labels_corrected(
@@ -166,15 +165,12 @@ def order_line_labels_corrected(
 
     For example 'Meatlovers - Exclude Cheese - Extra Bacon, Olives'.  Names
     are in ascending id, repeats kept, unknown ids left out.  Each distinct
-    change list is named once and joined back to the lines.
+    pizza with its change lists is labelled once and joined back to the lines.
     """
-    labelled = lines.join(names, "pizza_id")
-    dictionary = _list_labels(lines, toppings)
-    exc = dictionary.select(F.col("list").alias("exclusions"), F.col("names").alias("exc"))
-    ext = dictionary.select(F.col("list").alias("extras"), F.col("names").alias("ext"))
-    joined = labelled.join(exc, "exclusions", "left").join(ext, "extras", "left")
-    item = _label(F.col("pizza_name"), F.col("exc"), F.col("ext"), F.col("exclusions"), F.col("extras"))
-    return joined.select("order_id", item.alias("order_item"))
+    keys = ["pizza_id", "exclusions", "extras"]
+    kinds = lines.groupBy(*keys).agg(F.count("*").alias("n"))
+    labels = _kind_labels(kinds, names, toppings)
+    return join_kinds(lines.select("order_id", *keys), kinds, labels, keys).select("order_id", "order_item")
 
 
 def topping_uses(delivered: DataFrame, recipes: DataFrame, *keys: str) -> DataFrame:

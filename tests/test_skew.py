@@ -10,6 +10,7 @@ records against the plan adaptive execution chose.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -222,3 +223,24 @@ def test_hot_order_ingredients_are_complete(spark):
     first = {r.ingredients for r in result.where(
         "order_id = 1 AND pizza_number_in_order <= 3000").select("ingredients").collect()}
     assert first == {"Bacon"}
+
+
+def test_lines_without_changes_are_labelled_where_they_are(spark):
+    """Nine of ten lines have no change lists: no task may get them all."""
+    made = spark.range(0, 4000, 1, 8).selectExpr("id order_id", "id % 2 pizza_id", "IF(id % 10 = 0, '1, 9', NULL) exclusions", "IF(id = 7, '2,1,2', NULL) extras")
+    names = spark.createDataFrame([(0, "Plain"), (1, "Hot")], "pizza_id long, pizza_name string")
+    toppings = spark.createDataFrame([(1, "Bacon"), (2, "Rice")], "topping_id long, topping_name string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        labelled = ingredients.order_line_labels_corrected(made, names, toppings)
+        rows = labelled.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    expected = {i: ("Plain", "Hot")[i % 2] + (" - Exclude Bacon" if i % 10 == 0 else "") for i in range(4000)}
+    expected[7] = "Hot - Extra Bacon, Rice, Rice"
+    assert {r.order_id: r.order_item for r in rows} == expected and len(rows) == 4000
+    assert max(Counter(r.task for r in rows).values()) <= 500
