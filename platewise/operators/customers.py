@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.numeric import rounded_mean, scaled_units
 from platewise.operators.loyalty import priced_sales
+from platewise.operators.skew import spread_partitions
 
 MONEY = "decimal(22,2)"
 
@@ -20,11 +21,30 @@ MONEY = "decimal(22,2)"
 _SLICES = 512
 
 
+def _firsts(traits: list[str]) -> list[Column]:
+    """Per grouping id of a cube over three ``traits``, whether a row is its customer's first in the group.
+
+    In three orders of a customer's rows, every choice of traits leads once, so a change
+    from the row before begins a group.  The rows must differ in the traits.
+    """
+    firsts = {0: F.lit(True)}
+    for k in range(3):
+        order = [*traits[k:], *traits[:k]]
+        rows = Window.partitionBy("customer_id").orderBy(*order)
+        for kept in range(3):
+            group = F.struct(F.lit(True), *order[:kept])
+            total_over = sum(4 >> traits.index(t) for t in order[kept:])
+            firsts.setdefault(total_over, ~group.eqNullSafe(F.lag(group).over(rows)))
+    return [firsts[i] for i in range(8)]
+
+
 def monthly_sales_totals(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Items, revenue and buyers per month, menu item and membership, with all subtotals.
 
     A null in one of the three columns marks a total over it.  Membership is that of
     the day of the sale.  A customer meets their join date once per day and item.
+    Buyers are counted at each customer's first row of a group, so no task holds
+    the customers of all groups.
     """
     daily = priced_sales(sales, menu).groupBy("customer_id", "order_date", "product_name").agg(
         F.count("*").alias("items"), F.sum("price").alias("revenue")
@@ -39,13 +59,18 @@ def monthly_sales_totals(sales: DataFrame, menu: DataFrame, members: DataFrame)
         "items",
         "revenue",
     )
+    # A stated number of partitions is kept, so tasks stay small where adaptive execution would merge them.
+    detail = detail.repartition(spread_partitions(sales), "customer_id")
     monthly = detail.groupBy("customer_id", *traits).agg(
         F.sum("items").alias("items"), F.sum("revenue").alias("revenue")
     )
-    return monthly.cube(*traits).agg(
+    known = F.col("customer_id").isNotNull()
+    marked = monthly.select(*traits, "items", "revenue", *((known & f).alias(f"first_{i}") for i, f in enumerate(_firsts(traits))))
+    buyers = F.array(*(F.count_if(F.col(f"first_{i}")) for i in range(8)))
+    return marked.cube(*traits).agg(
         F.sum("items").alias("items_sold"),
         F.sum("revenue").cast(MONEY).alias("revenue"),
-        F.count_distinct("customer_id").alias("buyers"),
+        F.get(buyers, F.grouping_id().cast("int")).alias("buyers"),
     )
 
 

@@ -87,3 +87,12 @@ def test_periods_count_silent_members_and_only_whole_periods(spark):
         (0, 2, 1, Decimal("0.10"), Decimal("0.05")),
         (1, 1, 1, Decimal("0.05"), Decimal("0.05")),
     ]
+
+
+def test_totals_do_not_repeat_every_customer_for_each_subtotal(spark):
+    sales = spark.createDataFrame([], "customer_id string, order_date date, product_id int")
+    menu = spark.createDataFrame([], "product_id int, product_name string, price int")
+    members = spark.createDataFrame([], "customer_id string, join_date date")
+    plan = customers.monthly_sales_totals(sales, menu, members)._jdf.queryExecution().optimizedPlan().toString()
+    (expand,) = [line for line in plan.splitlines() if "Expand" in line]
+    assert "customer_id" not in expand
