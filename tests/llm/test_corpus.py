@@ -5,14 +5,17 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from platewise.llm import (
+    blocks,
     boosted_trees,
     decontamination,
     language,
@@ -334,3 +337,15 @@ def test_empty_tables(docs, spark):
     assert passages.near_passages(none).count() == 0
     assert licenses.scan(none).count() == 0
     assert language.predict(none, F.lit(True)).count() == 0
+
+
+def test_blocks_of_text_need_little_memory():
+    text = pa.record_batch({"text": [words(200_000, 61)] + [words(300, i) for i in range(8000)]})
+    steps = (quality.statistics, quality.BLOCK_BYTES), (lambda block: substrings._anchors(block, 400), substrings.BLOCK_BYTES)
+    for step, size in steps:
+        tracemalloc.start()
+        for block in blocks.text_blocks([text], size=size):
+            step(block)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 160 << 20
