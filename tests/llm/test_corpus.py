@@ -181,6 +181,12 @@ def test_fingerprint_variants_are_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_dropping_near_duplicates_broadcasts_no_table_that_grows(spark):
+    made = spark.range(200).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("text"), "id").alias("text"))
+    plan = corpus_pipeline.drop_near_duplicates(spark, made, "")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_keep_texts_without_an_id_of_their_own(spark):
     made = [(None, words(80, 21)), (None, words(80, 22)), (7, words(80, 23)), (7, words(80, 24)), (7, words(80, 24)), (8, words(80, 21)), (9, None)]
     frame = spark.createDataFrame(made, "doc_id long, text string")
