@@ -314,6 +314,25 @@ def test_every_passage_at_the_least_similarity_is_found(spark):
     assert {frozenset((r["doc_id"], r["other_id"])) for r in found} == {frozenset((2 * i, 2 * i + 1)) for i in range(150)}
 
 
+def test_passages_are_found_beside_a_third_text_with_their_parts(spark):
+    made = []
+    for i in range(40):  # the third text has both halves, but not together
+        left, right = words(30, 20000 + i), words(29, 21000 + i)
+        made += [f"{words(40, 22000 + i)} {left} {middle} {right} {words(40, 23000 + i + k)}" for k, middle in enumerate(["one", "other"])]
+        made.append(f"{left} {words(200, 24000 + i)} {right}")
+    found = found_passages(spark, made)
+    assert {frozenset((r["doc_id"], r["other_id"])) for r in found} == {frozenset((3 * i, 3 * i + 1)) for i in range(40)}
+
+
+def test_passages_are_found_if_most_of_them_is_a_very_common_phrase(spark):
+    phrase, made = words(35, 61), []
+    for i in range(80):
+        own = words(16, 30000 + i)
+        made += [f"{words(60, 31000 + 2 * i + k)} {phrase} {middle} {own} {words(60, 32000 + 2 * i + k)}" for k, middle in enumerate(["one", "other"])]
+    found = found_passages(spark, made)
+    assert {frozenset((r["doc_id"], r["other_id"])) for r in found} == {frozenset((2 * i, 2 * i + 1)) for i in range(80)}
+
+
 def test_benchmark_passages_match_brute_force(docs, spark, texts):
     items = [(1, words(90, 1)), (2, "ßé"), (3, None), (4, ""), (2, "ßé"), (5, "apache license")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
