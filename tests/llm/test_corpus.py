@@ -374,3 +374,13 @@ def test_blocks_of_text_need_little_memory():
         peak = tracemalloc.get_traced_memory()[1]
         tracemalloc.stop()
         assert peak < 160 << 20
+
+
+def test_fingerprints_of_a_block_need_little_memory():
+    text = pa.record_batch({"text": [words(300, i) for i in range(8000)]})
+    tracemalloc.start()
+    for block in blocks.text_blocks([text], size=simhash.BLOCK_BYTES):
+        simhash._majority(*simhash._shingle_hashes(blocks.split_words(block), 3))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 160 << 20
