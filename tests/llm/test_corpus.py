@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 import tracemalloc
@@ -384,3 +385,18 @@ def test_fingerprints_of_a_block_need_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 160 << 20
+
+
+def test_remembered_words_keep_their_tokens(monkeypatch):
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    made = [f"{words(80, i)} It's 3.14, É e\u0301 \U0001f600! {words(5, 1)}" for i in range(40)]
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 150)
+    encoder, asked = packing._Encoder(path), []
+    new = encoder._new
+    monkeypatch.setattr(encoder, "_new", lambda some: asked.append(len(some)) or new(some))
+    for text in made:
+        codes, distinct = blocks.split_words(blocks.Block(pa.record_batch({"text": [text]}), "text"), lower=False).encode()
+        ids, first, sizes = encoder.encode(distinct)
+        got = [ids[first[c] : first[c] + sizes[c]].tolist() for c in [*codes, len(distinct)]]
+        assert sum(got, []) == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 0]
+    assert sum(asked) < 0.9 * sum(len(set(t.split())) for t in made)
