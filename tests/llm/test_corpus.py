@@ -387,6 +387,16 @@ def test_fingerprints_of_a_block_need_little_memory():
     assert peak < 160 << 20
 
 
+def test_anchors_of_a_block_need_less_memory_than_a_few_megabytes_of_text():
+    text = pa.record_batch({"text": [words(300, i) for i in range(4000)]})
+    tracemalloc.start()
+    for block in blocks.text_blocks([text], size=substrings.BLOCK_BYTES):
+        substrings._anchors(block, 400)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 << 20
+
+
 def test_remembered_words_keep_their_tokens(monkeypatch):
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     made = [f"{words(80, i)} It's 3.14, É e\u0301 \U0001f600! {words(5, 1)}" for i in range(40)]
