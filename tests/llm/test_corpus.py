@@ -397,6 +397,20 @@ def test_anchors_of_a_block_need_less_memory_than_a_few_megabytes_of_text():
     assert peak < 20 << 20
 
 
+def test_ngrams_need_little_memory():
+    """Executors run several Python workers beside their own heap."""
+    texts = pa.record_batch({"text": [words(300, i) for i in range(5000)], "is_training": [True] * 5000})
+    vocabulary = lm_scoring.Vocabulary(np.arange(5), np.ones(5, np.int64), 1, 5)
+    (block, *_) = blocks.text_blocks([texts], size=lm_scoring.BLOCK_BYTES)
+    steps = (lambda: lm_scoring.Ngrams(block, vocabulary), 90), (lambda: ngram_trie.elias_fano(np.arange(0, 1 << 39, 1 << 20), 1 << 39), 60)
+    for step, most in steps:
+        tracemalloc.start()
+        step()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < most << 20
+
+
 def test_remembered_words_keep_their_tokens(monkeypatch):
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     made = [f"{words(80, i)} It's 3.14, É e\u0301 \U0001f600! {words(5, 1)}" for i in range(40)]
